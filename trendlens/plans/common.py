@@ -65,3 +65,68 @@ def non_null(df: DataFrame, *cols: str) -> DataFrame:
     for c in cols:
         df = df.where(F.col(c).isNotNull())
     return df
+
+
+# DuckDB SQL building blocks that state the derived frames over the raw tables
+# (registered as views under their names). Tests compose them into statements
+# of each job's result and compare.
+
+_DUCK_DATE = ("CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}') "
+              "AND substr({c}, 1, 4) <> '0000' THEN CAST(try_strptime({c}, '%Y-%m-%d') AS DATE) END")
+
+_DUCK_WHITESPACE = (r"[\t\n\x{0b}\f\r \x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
+                    r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]")
+
+_DUCK_ADMIN = (r"(?i)\b(?:County|Province|State of|State|Governorate|Region|Special Region|"
+               r"District|City|Prefecture|Oblast)\b")
+
+CLEANED_ROWS_CTE = f"""
+cleaned_base AS (
+    SELECT country_name, country_code, region_name, region_code, term, translate,
+           {_DUCK_DATE.format(c='week')} AS week,
+           {_DUCK_DATE.format(c='refresh_date')} AS refresh_date,
+           rank, score,
+           regexp_replace(regexp_replace(region_name, '{_DUCK_ADMIN}', '', 'g'), '\\\\s+', '', 'g')
+               AS region_name_cleaned
+    FROM trend_rows
+), alias_lookup AS (
+    SELECT alias, min(target) AS target FROM region_aliases GROUP BY alias
+), cleaned AS (
+    SELECT c.*,
+           regexp_replace(coalesce(a.target, c.region_name_cleaned), '{_DUCK_WHITESPACE}', '', 'g')
+               AS region_name_final
+    FROM cleaned_base c LEFT JOIN alias_lookup a ON c.region_name_cleaned = a.alias
+)"""
+
+WIDE_ROWS_CTE = CLEANED_ROWS_CTE + """, wide AS (
+    SELECT c.*, g.normalized_term, coalesce(g.normalized_term, c.translate) AS final_term
+    FROM cleaned c LEFT JOIN term_groups g ON c.translate = g.translate
+)"""
+
+STAR_VIEW_CTE = WIDE_ROWS_CTE + """, s_countries AS (
+    SELECT DISTINCT country_code, country_name FROM wide
+), s_regions AS (
+    SELECT DISTINCT region_name, country_code, region_name_cleaned, region_name_final FROM wide
+), s_terms AS (
+    SELECT DISTINCT term, translate, final_term FROM wide
+), s_trends AS (
+    SELECT DISTINCT term, region_name, country_code, week, score, refresh_date, rank FROM wide
+), star_view AS (
+    SELECT c.country_name, c.country_code, r.region_name, r.region_name_final,
+           m.term, m.translate, t.week, t.rank
+    FROM s_trends t
+    JOIN s_countries c ON t.country_code = c.country_code
+    JOIN s_regions r ON t.region_name = r.region_name AND t.country_code = r.country_code
+    JOIN s_terms m ON t.term = m.term
+    WHERE t.rank BETWEEN 1 AND 5
+)"""
+
+REMAPPED_ROWS_CTE = STAR_VIEW_CTE + """, region_map AS (
+    SELECT DISTINCT country_name, region_name, NULLIF(region_name_final, 'NA') AS region_name_final
+    FROM cleaned
+), remapped AS (
+    SELECT v.country_name, v.country_code, v.region_name, m.region_name_final,
+           v.term, v.translate, v.week, v.rank
+    FROM star_view v LEFT JOIN region_map m
+      ON v.country_name = m.country_name AND v.region_name = m.region_name
+)"""

@@ -67,3 +67,33 @@ FROM trend_rows t LEFT JOIN term_groups g ON t.translate = g.translate
 WHERE t.rank = 1 AND t.country_name IS NOT NULL AND t.translate IS NOT NULL
 GROUP BY t.country_name, t.translate
 """
+
+TOP_RANK1_TERMS_BY_FINAL_TERM_SQL = "WITH " + common.WIDE_ROWS_CTE + """
+, counts AS (
+    SELECT country_name, final_term, count(*) AS count FROM wide
+    WHERE rank = 1 AND country_name IS NOT NULL AND final_term IS NOT NULL
+    GROUP BY country_name, final_term
+), top AS (SELECT country_name, max(count) AS count FROM counts GROUP BY country_name)
+SELECT c.country_name, string_agg(c.final_term, ', ' ORDER BY c.final_term) AS top_terms,
+       CAST(max(c.count) AS BIGINT) AS count
+FROM counts c JOIN top t ON c.country_name = t.country_name AND c.count = t.count
+GROUP BY c.country_name
+"""
+
+TERM_SPREAD_ALL_TERMS_SQL = "WITH " + common.WIDE_ROWS_CTE + """
+SELECT final_term, country_name, CAST(count(*) AS BIGINT) AS count FROM wide
+WHERE final_term IS NOT NULL AND country_name IS NOT NULL GROUP BY final_term, country_name
+"""
+
+TERM_POPULARITY_SQL = "WITH " + common.WIDE_ROWS_CTE + """
+, pick AS (
+    SELECT final_term FROM wide WHERE final_term IS NOT NULL
+    GROUP BY final_term ORDER BY count(*) DESC, final_term LIMIT 1
+), c AS (
+    SELECT country_name, count(*) AS count FROM wide
+    WHERE final_term = (SELECT final_term FROM pick) AND country_name IS NOT NULL
+    GROUP BY country_name
+)
+SELECT country_name, CAST(count AS BIGINT) AS count,
+       CAST(row_number() OVER (ORDER BY count, country_name) AS INTEGER) AS position FROM c
+"""
