@@ -13,11 +13,11 @@ keys back, never to fact rows.
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F, types as T
 from pyspark.sql.functions import pandas_udf
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def nfkd_ascii(names: pd.Series) -> pd.Series:
     """NFKD-decompose and drop non-ASCII characters; null becomes empty."""
     def one(value):

@@ -14,47 +14,62 @@ so no pair rows are ever materialised.
 from difflib import SequenceMatcher
 
 import pandas as pd
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
-MATCH_TYPE = "struct<choice:string, score:double>"
+MATCH_TYPE = T.StructType([
+    T.StructField("choice", T.StringType()),
+    T.StructField("score", T.DoubleType()),
+])
 
 
 def ratio(a: str, b: str) -> float:
     return SequenceMatcher(None, a, b, autojunk=False).ratio()
 
 
-def _best(name, choices, prefer_largest: bool, name_is_a: bool):
-    if name is None or choices is None or len(choices) == 0:
-        return None
-    best_choice, best_score = None, -1.0
-    for choice in choices:
-        if choice is None:
-            continue
-        score = ratio(name, choice) if name_is_a else ratio(choice, name)
-        better = score > best_score or (
-            score == best_score and (choice > best_choice if prefer_largest else choice < best_choice))
-        if better:
-            best_choice, best_score = choice, score
-    if best_choice is None:
-        return None
-    return {"choice": best_choice, "score": best_score}
-
-
-@pandas_udf(MATCH_TYPE)
-def best_choice_for_name(names: pd.Series, choices: pd.Series) -> pd.DataFrame:
-    """Best choice b for name a by ratio(a=name, b=choice); ties to the smallest choice."""
-    out = [_best(n, c, prefer_largest=False, name_is_a=True) for n, c in zip(names, choices)]
-    return pd.DataFrame({
-        "choice": [o["choice"] if o else None for o in out],
-        "score": [o["score"] if o else None for o in out],
-    })
-
-
-@pandas_udf(MATCH_TYPE)
-def best_candidate_for_key(keys: pd.Series, candidates: pd.Series) -> pd.DataFrame:
-    """Best candidate c for key k by ratio(a=candidate, b=key); ties to the largest candidate."""
-    out = [_best(k, c, prefer_largest=True, name_is_a=False) for k, c in zip(keys, candidates)]
-    return pd.DataFrame({
-        "choice": [o["choice"] if o else None for o in out],
-        "score": [o["score"] if o else None for o in out],
-    })
+def _best_match_udf(prefer_largest: bool, name_is_a: bool):
+    """A vectorised UDF picking, per row, the best choice of an array for a name.
+
+    Everything it calls is defined inside, so executors need only the
+    standard library and pandas, not this package.
+    """
+    def best_of(names: pd.Series, choices: pd.Series) -> pd.DataFrame:
+        from difflib import SequenceMatcher as Matcher
+
+        def score(a, b):
+            return Matcher(None, a, b, autojunk=False).ratio()
+
+        out_choice, out_score = [], []
+        for name, options in zip(names, choices):
+            best_choice, best_score = None, -1.0
+            if name is not None and options is not None:
+                for choice in options:
+                    if choice is None:
+                        continue
+                    sc = score(name, choice) if name_is_a else score(choice, name)
+                    if best_choice is None or sc > best_score or (
+                            sc == best_score and (choice > best_choice if prefer_largest
+                                                  else choice < best_choice)):
+                        best_choice, best_score = choice, sc
+            out_choice.append(best_choice)
+            out_score.append(best_score if best_choice is not None else None)
+        return pd.DataFrame({"choice": out_choice, "score": out_score})
+
+    return pandas_udf(best_of, MATCH_TYPE)
+
+
+# Best choice b for name a by ratio(a=name, b=choice); ties to the smallest choice.
+best_choice_for_name = _best_match_udf(prefer_largest=False, name_is_a=True)
+
+# Best candidate c for key k by ratio(a=candidate, b=key); ties to the largest candidate.
+best_candidate_for_key = _best_match_udf(prefer_largest=True, name_is_a=False)
+
+
+@pandas_udf(T.DoubleType())
+def round_score(scores: pd.Series) -> pd.Series:
+    """Round to three decimals: the multiple of 0.001 nearest the double's exact value, ties to even.
+
+    Spark's ``bround`` rounds the shortest decimal text of a double instead
+    (0.0125 gives 0.012, not 0.013), so the exact rule runs in Python.
+    """
+    return scores.map(lambda x: None if x is None or x != x else round(float(x), 3))
