@@ -188,3 +188,13 @@ CLEAN_REGION_NAMES_SQL = "WITH " + common.CLEANED_ROWS_CTE + \
 STUDY_SUBSET_SQL = "WITH " + common.CLEANED_ROWS_CTE + \
     "\nSELECT * FROM cleaned WHERE rank BETWEEN 1 AND 5 " \
     "AND week IN (DATE '2025-03-16', DATE '2025-03-25')"
+
+CLEAN_REGION_NAMES_SQUASHED_SQL = ("WITH " + common.CLEANED_ROWS_CTE.split(", alias_lookup AS")[0] + """
+, alias_lookup AS (SELECT alias, min(target) AS target FROM region_aliases GROUP BY alias)
+SELECT DISTINCT c.region_name, c.region_name_cleaned,
+       coalesce(a.target, regexp_replace(c.region_name_cleaned, '""" + common._DUCK_WHITESPACE + """', '', 'g'))
+           AS region_name_final
+FROM cleaned_base c LEFT JOIN alias_lookup a
+  ON regexp_replace(c.region_name_cleaned, '""" + common._DUCK_WHITESPACE + """', '', 'g') = a.alias
+WHERE c.region_name IS NOT NULL
+""")

@@ -134,3 +134,136 @@ FILTER_OPTIONS_SQL = _R + """
 )
 SELECT kind, value, CAST(row_number() OVER (PARTITION BY kind ORDER BY value) AS INTEGER) AS position FROM o
 """
+
+
+def word_counts_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    from trendlens.operators import words
+    out = words.word_counts(common.remapped(spark, folder), ["country_name"], "translate",
+                            common.stop_words(spark, folder))
+    return out.select("country_name", "word", "count", "weight")
+
+
+def word_counts_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    from trendlens.operators import words
+    rows = common.non_null(common.remapped(spark, folder), "region_name_final")
+    out = words.word_counts(rows, REGION, "translate", common.stop_words(spark, folder))
+    return out.select(*REGION, "word", "count", "weight")
+
+
+def cloud_rows(spark: SparkSession, folder: str, translated: bool = True) -> DataFrame:
+    """Drill-down rows with ``cloud_text``: the display column for Latin-script countries, else the translation."""
+    latin = common.countries(spark, folder).select("country_name", "latin_script")
+    rows = common.remapped(spark, folder).join(F.broadcast(latin), "country_name", "left")
+    return rows.withColumn("cloud_text", drilldown.cloud_term(
+        F.coalesce(F.col("latin_script"), F.lit(False)), translated))
+
+
+def word_frequencies_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Per country, the word cloud's weighted table: fused cases and plurals, scored word pairs."""
+    from trendlens.operators import words
+    out = words.cloud_frequencies(cloud_rows(spark, folder), ["country_name"], "cloud_text",
+                                  common.stop_words(spark, folder))
+    return out.select("country_name", "word", "kind", "count", "weight")
+
+
+def approx_distinct_terms_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct translations per country (HyperLogLog++, 1% standard error)."""
+    rows = common.non_null(common.trends(spark, folder), "translate")
+    return rows.groupBy("country_name").agg(
+        F.approx_count_distinct("translate", rsd=0.01).cast("double").alias("approx_terms"))
+
+
+def approx_distinct_terms_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    rows = common.non_null(common.cleaned(spark, folder), "translate", "region_name_final")
+    return rows.groupBy(*REGION).agg(
+        F.approx_count_distinct("translate", rsd=0.01).cast("double").alias("approx_terms"))
+
+
+def approx_rank1_count_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per country, approximate median, 90th and 99th percentile of rank-1 counts per term."""
+    from trendlens.operators import rankings
+    counts = rankings.rank1_term_counts(common.wide(spark, folder))
+    q = F.percentile_approx("count", [0.5, 0.9, 0.99], 10000)
+    out = counts.groupBy("country_name").agg(F.count(F.lit(1)).alias("terms"), q.alias("q"))
+    return out.select("country_name", "terms", F.col("q")[0].alias("q50"),
+                      F.col("q")[1].alias("q90"), F.col("q")[2].alias("q99"))
+
+
+def drilldown_all_countries(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Precompute the country panel for every country, all weeks, all regions, translated terms.
+
+    Besides the returned metrics it writes the panel's other parts under
+    ``target``: best term ranks per country, word-cloud tables per country,
+    and the map shading of every boundary feature (all regions shown).
+    """
+    import posixpath
+
+    from trendlens.operators import matching, words
+    from trendlens.runtime import run_folder
+    from trendlens.sources.sinks import replace_table
+
+    target = target or run_folder(spark, "drilldown")
+    rows = replace_table(common.remapped(spark, folder), posixpath.join(target, "rows"))
+    by = ["country_name"]
+    metrics = drilldown.key_metrics(rows, by).join(
+        drilldown.most_frequent_term(drilldown.term_frequencies(rows, by), by,
+                                     out_term="top_term", out_count="top_term_count"), by, "left")
+    replace_table(drilldown.best_term_ranks(rows, by), posixpath.join(target, "best_term_ranks"))
+    latin = common.countries(spark, folder).select("country_name", "latin_script")
+    cloud = rows.join(F.broadcast(latin), "country_name", "left").withColumn(
+        "cloud_text", drilldown.cloud_term(F.coalesce(F.col("latin_script"), F.lit(False))))
+    replace_table(words.cloud_frequencies(cloud, by, "cloud_text", common.stop_words(spark, folder)),
+                  posixpath.join(target, "word_frequencies"))
+    names = matching.boundary_names(common.boundaries(spark, folder))
+    replace_table(names.select("iso3", "position", "name_1", F.lit(1.0).alias("value")),
+                  posixpath.join(target, "region_highlight"))
+    return replace_table(metrics.select("country_name", "unique_rank1_terms", "total_terms",
+                                        "regions_selected", "top_term", "top_term_count"),
+                         posixpath.join(target, "metrics"))
+
+
+# Unicode word characters as the tokenizer sees them, for DuckDB's RE2 (quote doubled for SQL).
+_DUCK_TOKEN = r"[\p{L}\p{Mn}\p{Mc}\p{Me}\p{Nd}\p{Pc}][\p{L}\p{Mn}\p{Mc}\p{Me}\p{Nd}\p{Pc}'']*"
+
+_WORDS = _R + """
+, toks AS (
+    SELECT GROUP_COLS, unnest(regexp_extract_all(lower(translate), 'TOKEN_CLASS')) AS tok
+    FROM remapped WHERE translate IS NOT NULL EXTRA_FILTER
+), words AS (
+    SELECT GROUP_COLS, CASE WHEN ends_with(tok, '''s') THEN tok[1:length(tok) - 2] ELSE tok END AS word
+    FROM toks
+), counted AS (
+    SELECT GROUP_COLS, word, count(*) AS count FROM words
+    WHERE NOT regexp_full_match(word, '[0-9]+') AND word NOT IN (SELECT word FROM stop_words)
+    GROUP BY GROUP_COLS, word
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY GROUP_COLS ORDER BY count DESC, word) AS rn FROM counted
+)
+SELECT GROUP_COLS, word, CAST(count AS BIGINT) AS count,
+       count / max(count) OVER (PARTITION BY GROUP_COLS) AS weight
+FROM ranked WHERE rn <= 200
+"""
+
+WORD_COUNTS_BY_COUNTRY_SQL = (_WORDS.replace("GROUP_COLS", "country_name")
+                              .replace("EXTRA_FILTER", "").replace("TOKEN_CLASS", _DUCK_TOKEN))
+
+WORD_COUNTS_BY_REGION_SQL = (_WORDS.replace("GROUP_COLS", "country_name, region_name_final")
+                             .replace("EXTRA_FILTER", "AND region_name_final IS NOT NULL")
+                             .replace("TOKEN_CLASS", _DUCK_TOKEN))
+
+DRILLDOWN_ALL_COUNTRIES_SQL = _R + """
+, f AS (SELECT country_name, translate, count(*) AS n FROM remapped WHERE translate IS NOT NULL
+        GROUP BY country_name, translate)
+, top AS (SELECT country_name, translate AS top_term, n AS top_term_count FROM (
+          SELECT *, row_number() OVER (PARTITION BY country_name ORDER BY n DESC, translate) AS rn FROM f)
+          WHERE rn = 1)
+, m AS (SELECT country_name,
+               count(DISTINCT CASE WHEN rank = 1 THEN translate END) AS unique_rank1_terms,
+               count(DISTINCT translate) AS total_terms,
+               count(DISTINCT region_name_final) AS regions_selected
+        FROM remapped GROUP BY country_name)
+SELECT m.country_name, CAST(unique_rank1_terms AS BIGINT) AS unique_rank1_terms,
+       CAST(total_terms AS BIGINT) AS total_terms, CAST(regions_selected AS BIGINT) AS regions_selected,
+       top_term, CAST(top_term_count AS BIGINT) AS top_term_count
+FROM m LEFT JOIN top ON m.country_name = top.country_name
+"""

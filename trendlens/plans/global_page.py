@@ -97,3 +97,44 @@ TERM_POPULARITY_SQL = "WITH " + common.WIDE_ROWS_CTE + """
 SELECT country_name, CAST(count AS BIGINT) AS count,
        CAST(row_number() OVER (ORDER BY count, country_name) AS INTEGER) AS position FROM c
 """
+
+
+def global_stats_page(spark: SparkSession, folder: str, target: str | None = None,
+                      page_size: int = 6) -> DataFrame:
+    """Precompute the global page: countries' most frequent rank-1 terms in pages, and term spread.
+
+    The term spread (rows per final term and country, any rank) is written
+    under ``target``; the paged country table is returned.
+    """
+    import posixpath
+
+    from trendlens.runtime import run_folder
+    from trendlens.sources.sinks import replace_table
+
+    target = target or run_folder(spark, "global")
+    wide = replace_table(common.wide(spark, folder), posixpath.join(target, "wide"))
+    replace_table(rankings.term_spread(wide), posixpath.join(target, "term_spread"))
+    top = rankings.top_rank1_terms(wide, "translate")
+    return rankings.paginate(top, page_size).select(
+        "country_name", "top_terms", "count", F.col("position").cast("int"), "page")
+
+GLOBAL_STATS_PAGE_SQL = """
+WITH wide AS (
+    SELECT t.country_name, t.translate, t.rank
+    FROM trend_rows t LEFT JOIN term_groups g ON t.translate = g.translate
+), counts AS (
+    SELECT country_name, translate, count(*) AS count FROM wide
+    WHERE rank = 1 AND country_name IS NOT NULL AND translate IS NOT NULL
+    GROUP BY country_name, translate
+), top AS (SELECT country_name, max(count) AS count FROM counts GROUP BY country_name),
+tops AS (
+    SELECT c.country_name, string_agg(c.translate, ', ' ORDER BY c.translate) AS top_terms,
+           max(c.count) AS count
+    FROM counts c JOIN top t ON c.country_name = t.country_name AND c.count = t.count
+    GROUP BY c.country_name
+)
+SELECT country_name, top_terms, CAST(count AS BIGINT) AS count,
+       CAST(row_number() OVER (ORDER BY count DESC, country_name) AS INTEGER) AS position,
+       CAST(ceil(row_number() OVER (ORDER BY count DESC, country_name) / 6) AS INTEGER) AS page
+FROM tops
+"""
