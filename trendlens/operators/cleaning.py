@@ -82,3 +82,22 @@ def region_mapping(cleaned: DataFrame, na_as_null: bool = False) -> DataFrame:
     if na_as_null:
         final = F.when(final != F.lit("NA"), final)
     return cleaned.select("country_name", "region_name", final.alias("region_name_final")).distinct()
+
+
+def region_mapping_from_rows(trends: DataFrame, aliases: DataFrame, na_as_null: bool = False,
+                             squash_before_lookup: bool = False) -> DataFrame:
+    """The same triples as :func:`region_mapping` of the cleaned rows, cleaning each distinct name once.
+
+    The cleaned names depend on ``region_name`` alone, so deduplicating
+    first gives identical rows while the regexes and the alias lookup run
+    over distinct (country, region) pairs instead of every row.
+    """
+    pairs = trends.select("country_name", "region_name").distinct()
+    return region_mapping(clean_region_names(pairs, aliases, squash_before_lookup), na_as_null)
+
+
+def region_dimension(trends: DataFrame, aliases: DataFrame, squash_before_lookup: bool = False) -> DataFrame:
+    """Distinct (region_name, country_code, region_name_cleaned, region_name_final), cleaned after deduplication."""
+    pairs = trends.select("region_name", "country_code").distinct()
+    return clean_region_names(pairs, aliases, squash_before_lookup).select(
+        "region_name", "country_code", "region_name_cleaned", "region_name_final")

@@ -79,7 +79,7 @@ def clean_region_names_squashed(spark: SparkSession, folder: str) -> DataFrame:
 
 def region_mapping(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct (country_name, region_name, region_name_final) of the cleaned rows."""
-    return cleaning.region_mapping(common.cleaned(spark, folder))
+    return cleaning.region_mapping_from_rows(common.trends(spark, folder), common.aliases(spark, folder))
 
 
 def study_subset(spark: SparkSession, folder: str, weeks=STUDY_WEEKS, max_rank: int = 5) -> DataFrame:

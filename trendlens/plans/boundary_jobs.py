@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from trendlens.functions.keys import with_match_key
-from trendlens.operators import drilldown, matching
+from trendlens.operators import cleaning, drilldown, matching
 from trendlens.plans import common
 
 SLICE_COUNTRY = "India"
@@ -27,7 +27,8 @@ def boundary_key_collisions(spark: SparkSession, folder: str) -> DataFrame:
 
 def region_match_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Match keys of the distinct cleaned data names and of the distinct boundary names."""
-    data = (common.cleaned(spark, folder).where(F.col("region_name_final").isNotNull())
+    mapping = cleaning.region_mapping_from_rows(common.trends(spark, folder), common.aliases(spark, folder))
+    data = (mapping.where(F.col("region_name_final").isNotNull())
             .select(F.lit("data").alias("source"), F.col("region_name_final").alias("name")).distinct())
     bound = (common.boundaries(spark, folder)
              .select(F.lit("boundary").alias("source"), F.col("properties.NAME_1").alias("name")).distinct())
@@ -35,7 +36,8 @@ def region_match_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _best(spark: SparkSession, folder: str, squash_before_lookup: bool = False) -> DataFrame:
-    data = common.cleaned(spark, folder, squash_before_lookup).select("country_name", "region_name_final")
+    data = cleaning.region_mapping_from_rows(common.trends(spark, folder), common.aliases(spark, folder),
+                                             squash_before_lookup=squash_before_lookup)
     return matching.best_boundary_match(data, _names(spark, folder), common.countries(spark, folder))
 
 

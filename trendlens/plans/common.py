@@ -48,7 +48,10 @@ def wide(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def star_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    return star.build_star(wide(spark, folder))
+    """The four star projections of the wide rows; the region dimension is cleaned after deduplication."""
+    tables = star.build_star(wide(spark, folder))
+    tables["regions"] = cleaning.region_dimension(trends(spark, folder), aliases(spark, folder))
+    return tables
 
 
 def star_view(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,7 +60,7 @@ def star_view(spark: SparkSession, folder: str) -> DataFrame:
 
 def remapped(spark: SparkSession, folder: str) -> DataFrame:
     """The drill-down's rows: star_view with final region names from the cleaned rows."""
-    mapping = cleaning.region_mapping(cleaned(spark, folder), na_as_null=True)
+    mapping = cleaning.region_mapping_from_rows(trends(spark, folder), aliases(spark, folder), na_as_null=True)
     return star.remap_regions(star_view(spark, folder), mapping)
 
 
