@@ -69,18 +69,20 @@ def _fuse(items: DataFrame, by: list[str], item: str) -> tuple[DataFrame, DataFr
     frequent case variant as standard form (ties to the smallest).
     Returns the fused table (by..., key, standard, count) and the key map
     (by..., lower, key) from each lower-cased item to its merged key.
+
+    A plural and its singular share a stem, so the check is a window over
+    (group, stem), a handful of keys, instead of a self-join.
     """
     low = items.withColumn("_low", F.lower(F.col(item)))
-    keys = low.select(*[F.col(c).alias(f"_k_{c}") for c in by], F.col("_low").alias("_sing")).distinct()
     plural = F.col("_low").endswith("s") & ~F.col("_low").endswith("ss")
-    cand = low.withColumn("_sing_key", F.when(plural, F.expr("substring(_low, 1, length(_low) - 1)")))
-    cond = [F.col(c) == F.col(f"_k_{c}") for c in by] + [F.col("_sing_key") == F.col("_sing")]
-    joined = cand.join(keys, cond, "left")
-    merged = joined.select(
+    low = low.withColumn("_stem", F.when(plural, F.expr("substring(_low, 1, length(_low) - 1)"))
+                         .otherwise(F.col("_low")))
+    has_singular = F.max((F.col("_low") == F.col("_stem")).cast("int")).over(Window.partitionBy(*by, "_stem"))
+    merges = (F.col("_low") != F.col("_stem")) & (has_singular == 1)
+    merged = low.select(
         *by, "n", "_low",
-        F.when(F.col("_sing").isNotNull(), F.col("_sing_key")).otherwise(F.col("_low")).alias("key"),
-        F.when(F.col("_sing").isNotNull(), F.expr(f"substring({item}, 1, length({item}) - 1)"))
-         .otherwise(F.col(item)).alias("form"))
+        F.when(merges, F.col("_stem")).otherwise(F.col("_low")).alias("key"),
+        F.when(merges, F.expr(f"substring({item}, 1, length({item}) - 1)")).otherwise(F.col(item)).alias("form"))
     forms = merged.groupBy(*by, "key", "form").agg(F.sum("n").alias("fn"))
     fused = forms.groupBy(*by, "key").agg(
         F.min_by("form", F.struct(-F.col("fn"), F.col("form"))).alias("standard"),
