@@ -134,3 +134,60 @@ def test_region_highlight_first_feature(spark, world):
     chosen = max(p for p, (_, n) in enumerate(feats, start=1) if key(n) == sel)
     got = {r.position: r.value for r in boundary_jobs.region_highlight(spark, folder).collect()}
     assert got == {p: (1.0 if p == chosen else 0.1) for p in range(1, len(feats) + 1)}
+
+
+def test_poor_matches_squashed_and_counts(spark, world):
+    folder, files, countries, _, _ = world
+    from trendlens.plans import audits
+    duck = duck_views(folder)
+    squashed = {r[0]: r[2] for r in duck.sql(audits.CLEAN_REGION_NAMES_SQUASHED_SQL).fetchall()}
+    trend_regions = duck.sql("SELECT DISTINCT country_name, region_name FROM trend_rows "
+                             "WHERE region_name IS NOT NULL").fetchall()
+    expected = set()
+    for country, iso3 in countries.items():
+        if iso3 not in files:
+            continue
+        choices = [n.replace(" ", "") for _, n in files[iso3]]
+        names = {squashed[r] for c, r in trend_regions if c == country and squashed.get(r) is not None}
+        for name in names:
+            best = min(choices, key=lambda ch: (-ratio(name, ch), ch))
+            score = ratio(name, best)
+            if score < 0.8:
+                expected.add((country, name, best, round(round(score, 3), 9)))
+    got = {(r.country, r.region_in_dataset, r.geojson_best_match, round(r.similarity_score, 9))
+           for r in boundary_jobs.poor_region_matches_squashed(spark, folder).collect()}
+    assert got == expected
+
+    poor = {(r.country, r.region_in_dataset) for r in boundary_jobs.poor_region_matches(spark, folder).collect()}
+    counts = {}
+    for country, _ in poor:
+        counts[country] = counts.get(country, 0) + 1
+    got_counts = {r.country: r.low_similarity_count for r in boundary_jobs.poor_match_counts(spark, folder).collect()}
+    assert got_counts == counts
+
+
+def test_region_slice_for_first_india_feature(spark, world):
+    folder, files, countries, _, remapped = world
+    iso3 = countries.get("India")
+    if iso3 not in files:
+        pytest.skip("no boundary file for India")
+    resolution = resolve(files, {"India": iso3}, remapped)
+    if (iso3, 1) not in resolution:
+        pytest.skip("India has no drill-down rows")
+    _, _, kind, dkey, _ = resolution[(iso3, 1)]
+    duck = duck_views(folder)
+    rows = duck.sql("WITH " + common.REMAPPED_ROWS_CTE +
+                    " SELECT * FROM remapped WHERE country_name = 'India'").fetchall()
+    expected = sorted(repr(tuple(str(v) for v in r) + (kind,)) for r in rows
+                      if kind == "all" or key(r[3]) == dkey)
+    got = sorted(repr(tuple(str(v) for v in tuple(r)[:-1]) + (r.match_kind,))
+                 for r in boundary_jobs.region_slice(spark, folder).collect())
+    assert got == expected
+
+
+def test_region_match_keys(spark, world):
+    folder, files, _, cleaned, _ = world
+    expected = {("data", f, key(f)) for _, f in cleaned if f is not None}
+    expected |= {("boundary", n, key(n)) for feats in files.values() for _, n in feats}
+    got = {tuple(r) for r in boundary_jobs.region_match_keys(spark, folder).collect()}
+    assert got == expected
