@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from trendlens.schemas import TREND_COLUMNS
+from trendlens.schemas import TERM_GROUPS, TREND_COLUMNS
 
 # Texts read as null (the usual CSV reader defaults), besides the empty field.
 NULL_TOKENS = [
@@ -52,3 +52,27 @@ def read_trends_csv(spark: SparkSession, path: str, null_tokens=NULL_TOKENS,
         "rank": F.col("rank").try_cast("int"),
         "score": F.col("score").try_cast("double"),
     })
+
+
+def read_cleaned_csv(spark: SparkSession, path: str, null_tokens=NULL_TOKENS) -> DataFrame:
+    """Read cleaned trend rows back from headed CSV: dates parsed, region columns as text.
+
+    The null tokens apply here too, so a final region name written as the
+    text NA comes back as null, as the drill-down's region mapping expects.
+    """
+    from trendlens.functions.dates import strict_date
+
+    raw = (spark.read.options(**_CSV_OPTIONS).option("multiLine", "true").csv(path))
+    cols = TREND_COLUMNS + ["region_name_cleaned", "region_name_final"]
+    text = raw.select(*[null_tokens_to_null(c, null_tokens).alias(c) for c in cols])
+    return text.withColumns({
+        "week": strict_date("week"),
+        "refresh_date": strict_date("refresh_date"),
+        "rank": F.col("rank").try_cast("int"),
+        "score": F.col("score").try_cast("double"),
+    })
+
+
+def read_term_groups_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a headed CSV of (translate, normalized_term) term groups; no null tokens apply."""
+    return spark.read.options(**_CSV_OPTIONS).schema(TERM_GROUPS).csv(path)
