@@ -96,3 +96,14 @@ def test_rank1_and_top_terms_streams_restart(spark, tmp_path, landing):
                     lambda src: jobs.top_rank1_terms_stream(spark, src, "*.parquet", a, g,
                                                             str(tmp_path / "top"), str(tmp_path / "ckpt2"), 2))
     assert as_multiset(top.collect()) == as_multiset(rankings.top_rank1_terms(wide).collect())
+
+
+def test_late_rows_stream_restart(spark, tmp_path, landing):
+    late, on_time, ckpt = str(tmp_path / "late"), str(tmp_path / "on_time"), str(tmp_path / "ckpt")
+    out = run_twice(spark, tmp_path, landing,
+                    lambda src: jobs.late_rows_stream(spark, src, "*.parquet", late, on_time, ckpt, 42, 2))
+    rows = refresh.with_parsed_dates(common.trends(spark, scale_folder()))
+    expected, _ = refresh.split_late(rows)
+    assert as_multiset(out.collect()) == as_multiset(expected.select(*refresh.LATE_COLUMNS).collect())
+    total = spark.read.parquet(late).count() + spark.read.parquet(on_time).count()
+    assert total == rows.count()

@@ -33,3 +33,21 @@ def read_trend_stream(spark: SparkSession, folder: str, file_glob: str = "*.parq
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
+
+
+def read_catalog_table(spark: SparkSession, name: str) -> DataFrame:
+    """Read a table registered in the session catalog, checking its columns against the declared schema."""
+    df = spark.table(name)
+    short = name.split(".")[-1]
+    schema = TABLE_SCHEMAS.get(short)
+    if schema is not None:
+        missing = [f.name for f in schema.fields if f.name not in df.columns]
+        if missing:
+            raise ValueError(f"table {name} lacks columns {missing}")
+        df = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+    return df
+
+
+def lookup_table(spark: SparkSession, rows: list[tuple], schema) -> DataFrame:
+    """A small lookup table (aliases, countries, stop words) from rows given in code or configuration."""
+    return spark.createDataFrame(rows, schema)

@@ -120,3 +120,24 @@ def top_rank1_terms_stream(spark: SparkSession, source: str, file_glob: str, ali
 def stream_paths(root: str) -> dict[str, str]:
     """Sink, checkpoint and staging folders of one streaming job under ``root``."""
     return {name: posixpath.join(root, name) for name in ["sink", "checkpoint", "staging"]}
+
+
+def late_rows_stream(spark: SparkSession, source: str, file_glob: str, late: str, on_time: str,
+                     checkpoint: str, max_days: int = 42, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Route streamed rows into a late table and an on-time table.
+
+    Each micro-batch writes its rows under ``batch=<id>`` of both tables,
+    replacing that folder, so a batch replayed after a failure leaves the
+    same content: the final late table equals the batch job's.
+    """
+    rows = refresh.with_parsed_dates(read_trend_stream(spark, source, file_glob, max_files_per_trigger))
+
+    def route(batch: DataFrame, epoch_id: int) -> None:
+        late_rows, on_time_rows = refresh.split_late(batch, max_days)
+        late_rows.select(*refresh.LATE_COLUMNS).write.mode("overwrite").parquet(
+            posixpath.join(late, f"batch={epoch_id}"))
+        on_time_rows.drop("days_after_week").write.mode("overwrite").parquet(
+            posixpath.join(on_time, f"batch={epoch_id}"))
+
+    _run(rows.writeStream.foreachBatch(route), checkpoint)
+    return spark.read.parquet(late).select(*refresh.LATE_COLUMNS)
