@@ -6,8 +6,11 @@ final content does not depend on batch sizes or restarts:
 
 * append sinks (cleaned rows, distinct rows) use the file sink, whose commit
   log makes every micro-batch land exactly once;
-* running results (counts, top terms, quality counters) are complete-mode
-  aggregations whose whole result replaces the sink table each batch;
+* running counts and top terms are update-mode aggregations: each batch
+  merges only the changed counts into a table partitioned by country, and
+  recomputes top terms for the countries it touched;
+* quality counters (one row per refresh date) are a complete-mode
+  aggregation whose whole result replaces the sink each batch;
 * the newest-refresh state is merged per batch with an idempotent upsert,
   so a batch replayed after a failure changes nothing.
 
@@ -18,7 +21,9 @@ run them again (or on a schedule) to pick up new files.
 from __future__ import annotations
 
 import posixpath
+import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from trendlens.functions.dates import is_valid_date_text, strict_date
@@ -94,27 +99,70 @@ def _rank1_counts(spark: SparkSession, source: str, file_glob: str, aliases: Dat
     return rankings.rank1_term_counts(wide)
 
 
+def merge_changed_counts(spark: SparkSession, changed: DataFrame, counts_path: str, staging_root: str,
+                         by: list[str], key: list[str]) -> DataFrame:
+    """Merge changed running counts into a table partitioned by ``by``; returns the touched groups' rows.
+
+    Only the touched groups are read and rewritten (dynamic partition
+    overwrite), via a staging folder so a table is never read and replaced
+    by the same job. Replaying the same changes gives the same table.
+    """
+    groups = changed.select(*by).distinct()
+    try:
+        current = spark.read.parquet(counts_path)
+        kept = (current.join(groups, by, "left_semi")
+                .join(changed.select(*key), key, "left_anti"))
+        merged = kept.unionByName(changed.select(*current.columns))
+    except AnalysisException as missing:
+        if "PATH_NOT_FOUND" not in str(missing):
+            raise
+        merged = changed
+    staging = posixpath.join(staging_root, f"counts-{uuid.uuid4().hex[:12]}")
+    merged.write.mode("overwrite").partitionBy(*by).parquet(staging)
+    (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*by).parquet(counts_path))
+    return spark.read.parquet(staging)
+
+
 def rank1_counts_stream(spark: SparkSession, source: str, file_glob: str, aliases: DataFrame,
                         term_groups: DataFrame, sink: str, checkpoint: str,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep rank-1 counts per country and translated term current; counts live in the checkpoint."""
+                        max_files_per_trigger: int | None = None, staging: str | None = None) -> DataFrame:
+    """Keep rank-1 counts per country and translated term current.
+
+    Running counts live in the checkpoint's state; each batch emits only the
+    counts that changed (update mode) and merges them into the sink, which is
+    partitioned by country, so a batch rewrites only the countries it touched.
+    """
     counts = _rank1_counts(spark, source, file_glob, aliases, term_groups, max_files_per_trigger)
-    _run(counts.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(sink)), checkpoint)
+    staging = staging or posixpath.join(checkpoint, "_staging")
+
+    def merge(batch: DataFrame, epoch_id: int) -> None:
+        merge_changed_counts(batch.sparkSession, batch, sink, staging,
+                             ["country_name"], ["country_name", "translate"])
+
+    _run(counts.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
     return spark.read.parquet(sink).select("country_name", "translate", "count")
 
 
 def top_rank1_terms_stream(spark: SparkSession, source: str, file_glob: str, aliases: DataFrame,
                            term_groups: DataFrame, sink: str, checkpoint: str,
-                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep the flagship answer current: each batch recomputes the tied top terms from the running counts."""
+                           max_files_per_trigger: int | None = None, staging: str | None = None) -> DataFrame:
+    """Keep the flagship answer current, recomputing tied top terms only for countries whose counts changed."""
     counts = _rank1_counts(spark, source, file_glob, aliases, term_groups, max_files_per_trigger)
+    staging = staging or posixpath.join(checkpoint, "_staging")
+    counts_path = posixpath.join(sink, "_counts")
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
-        top = rankings.tied_top_terms(batch, ["country_name"], "translate")
-        top.select("country_name", "top_terms", "count").write.mode("overwrite").parquet(sink)
-
-    _run(counts.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
-    return spark.read.parquet(sink)
+        session = batch.sparkSession
+        touched = merge_changed_counts(session, batch, counts_path, staging,
+                                       ["country_name"], ["country_name", "translate"])
+        top = rankings.tied_top_terms(touched, ["country_name"], "translate")
+        (top.select("country_name", "top_terms", "count").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("country_name")
+         .parquet(posixpath.join(sink, "top")))
+
+    _run(counts.writeStream.outputMode("update").foreachBatch(publish), checkpoint)
+    return spark.read.parquet(posixpath.join(sink, "top")).select("country_name", "top_terms", "count")
 
 
 def stream_paths(root: str) -> dict[str, str]:
