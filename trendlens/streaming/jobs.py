@@ -74,7 +74,7 @@ def latest_refresh_stream(spark: SparkSession, source: str, file_glob: str, stat
         refresh.merge_latest(batch.sparkSession, state, batch, staging_root)
 
     _run(rows.writeStream.foreachBatch(merge), checkpoint)
-    return spark.read.parquet(state).select(*refresh.STATE_COLUMNS)
+    return refresh.read_state(spark, state)
 
 
 def quality_counts_stream(spark: SparkSession, source: str, file_glob: str, sink: str, checkpoint: str,
