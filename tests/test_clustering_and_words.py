@@ -39,6 +39,7 @@ def brute_dbscan(weights, eps=0.5, min_points=3):
 
 
 def test_dbscan_matches_brute_force(spark):
+    # Made-up terms and row counts, including a text with no token.
     weights = {"train strike": 5, "train strike today": 3, "Train strike": 1, "strike train news": 2,
                "weather": 9, "weather today": 4, "today weather": 1, "weather today live": 2,
                "lottery": 1, "!!!": 3, "election results": 2, "election results 2024": 1,
@@ -49,6 +50,7 @@ def test_dbscan_matches_brute_force(spark):
 
 
 def test_word_counts_rules(spark):
+    # Made-up translations with a possessive, a number, stop words and a null.
     rows = spark.createDataFrame(
         [("X", "The Beatles' song"), ("X", "John's songs 2024"), ("X", "song of the year"), ("X", None)],
         "country_name string, translate string")
@@ -58,6 +60,7 @@ def test_word_counts_rules(spark):
 
 
 def test_cloud_merges_plurals_and_scores_pairs(spark):
+    # Made-up texts: a frequent word pair, case variants and plurals.
     texts = ["New York weather"] * 20 + ["Weather radar", "weathers", "cats", "cat", "Cat"]
     rows = spark.createDataFrame([("X", t) for t in texts], "country_name string, t string")
     stop = spark.createDataFrame([("the",)], "word string")

@@ -42,6 +42,34 @@ def refresh_rank_changes(spark: SparkSession, folder: str) -> DataFrame:
     return changed.select(*key, "term", "first_refresh", "newest_refresh", "first_rank", "newest_rank")
 
 
+def new_terms_by_week(spark: SparkSession, folder: str) -> DataFrame:
+    """Per country and week, how many translated terms reach the top ranks for the first time.
+
+    A term's first week is its earliest non-null week in the country's
+    drill-down rows; the count per week shows when new searches emerge.
+    """
+    rows = common.non_null(common.remapped(spark, folder), "translate", "week")
+    first = rows.groupBy("country_name", "translate").agg(F.min("week").alias("week"))
+    return first.groupBy("country_name", "week").agg(F.count(F.lit(1)).alias("new_terms"))
+
+
+def rank1_concentration_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Per final region, the share of its rank-1 rows taken by its most frequent rank-1 term.
+
+    Rows are the drill-down rows at rank 1 with a translation and a region;
+    ties for the top term go to the smallest by code point.
+    """
+    from trendlens.operators import rankings
+
+    rows = common.non_null(rankings.at_rank(common.remapped(spark, folder), 1), "translate", "region_name_final")
+    by = ["country_name", "region_name_final"]
+    freqs = drilldown.term_frequencies(rows, by)
+    top = drilldown.most_frequent_term(freqs, by, out_term="top_term", out_count="top_count")
+    totals = freqs.groupBy(*by).agg(F.sum("count").alias("rank1_rows"))
+    return top.join(totals, by).withColumn("share", F.col("top_count") / F.col("rank1_rows")).select(
+        *by, "top_term", "top_count", "rank1_rows", "share")
+
+
 # DuckDB SQL stating each job's result over the raw tables; tests compare.
 TERM_RANK_HISTORY_SQL = "WITH " + common.REMAPPED_ROWS_CTE + """
 SELECT country_name, region_name_final, translate, week, min(rank) AS best_rank,
@@ -75,3 +103,21 @@ JOIN b ON b.country_code = coalesce(f.country_code, n.country_code)
       AND b.region_name = coalesce(f.region_name, n.region_name) AND b.week = coalesce(f.week, n.week)
 WHERE f.first_rank IS DISTINCT FROM n.newest_rank
 """
+
+NEW_TERMS_BY_WEEK_SQL = "WITH " + common.REMAPPED_ROWS_CTE + """
+, f AS (SELECT country_name, translate, min(week) AS week FROM remapped
+        WHERE translate IS NOT NULL AND week IS NOT NULL GROUP BY country_name, translate)
+SELECT country_name, week, CAST(count(*) AS BIGINT) AS new_terms FROM f GROUP BY country_name, week
+"""
+
+RANK1_CONCENTRATION_BY_REGION_SQL = "WITH " + common.REMAPPED_ROWS_CTE + """
+, f AS (SELECT country_name, region_name_final, translate, count(*) AS n FROM remapped
+        WHERE rank = 1 AND translate IS NOT NULL AND region_name_final IS NOT NULL
+        GROUP BY country_name, region_name_final, translate)
+, t AS (SELECT country_name, region_name_final, sum(n) AS total FROM f GROUP BY country_name, region_name_final)
+, top AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY country_name, region_name_final
+                                                     ORDER BY n DESC, translate) AS rn FROM f) WHERE rn = 1)
+SELECT top.country_name, top.region_name_final, top.translate AS top_term, CAST(top.n AS BIGINT) AS top_count,
+       CAST(t.total AS BIGINT) AS rank1_rows, top.n / t.total AS share
+FROM top JOIN t ON top.country_name = t.country_name AND top.region_name_final = t.region_name_final
+"""
