@@ -120,3 +120,16 @@ def test_round_score_uses_exact_value(spark):
     df = spark.createDataFrame([(0.0125,), (0.0625,), (0.3125,), (None,)], "s double")
     got = [r.r for r in df.select(round_score("s").alias("r")).collect()]
     assert got == [round(0.0125, 3), round(0.0625, 3), round(0.3125, 3), None]
+
+
+def test_country_scoped_aliases_win_over_global_ones(spark):
+    # Made-up aliases: "Central" means different regions in two countries.
+    aliases = spark.createDataFrame(
+        [("Central", "CentralRegion", None), ("Central", "Keskus", "Estonia"), ("North", "Nord", None)],
+        "alias string, target string, country_name string")
+    names = spark.createDataFrame([("Estonia", "Central"), ("Ghana", "Central"), ("Estonia", "North")],
+                                  "country_name string, region_name string")
+    got = {(r.country_name, r.region_name): r.region_name_final
+           for r in clean_region_names(names, aliases).collect()}
+    assert got == {("Estonia", "Central"): "Keskus", ("Ghana", "Central"): "CentralRegion",
+                   ("Estonia", "North"): "Nord"}

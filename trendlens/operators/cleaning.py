@@ -16,14 +16,14 @@ from trendlens.functions.regions import squash_whitespace, strip_admin_words
 from trendlens.schemas import CLEAN_COLUMNS
 
 
-def unique_aliases(aliases: DataFrame) -> DataFrame:
-    """One target per alias, so the lookup can never multiply rows.
+def unique_aliases(aliases: DataFrame, keys: tuple[str, ...] = ("alias",)) -> DataFrame:
+    """One target per lookup key, so the lookup can never multiply rows.
 
     Aliases are expected to be unique; should a key repeat, the smallest
     target wins, deterministically.
     """
     return (aliases.where(F.col("alias").isNotNull())
-            .groupBy("alias").agg(F.min("target").alias("alias_target")))
+            .groupBy(*keys).agg(F.min("target").alias("alias_target")))
 
 
 def coerce_dates(df: DataFrame, columns=("week", "refresh_date")) -> DataFrame:
@@ -39,18 +39,32 @@ def clean_region_names(df: DataFrame, aliases: DataFrame, squash_before_lookup:
     whitespace is removed afterwards, so multi-word names miss aliases whose
     keys have no spaces. ``squash_before_lookup`` removes whitespace first,
     which lets them match; targets are then taken as stored.
+
+    An alias table may carry a ``country_name`` column: rows with a country
+    apply only to that country's names and win over rows without one, which
+    apply everywhere. Without the column every alias applies everywhere.
     """
     cleaned = df.withColumn("region_name_cleaned", strip_admin_words(name_col))
     lookup = (squash_whitespace("region_name_cleaned") if squash_before_lookup
               else F.col("region_name_cleaned"))
     cleaned = cleaned.withColumn("_lookup", lookup)
-    table = unique_aliases(aliases)
-    joined = cleaned.join(table, cleaned["_lookup"] == table["alias"], "left")
+    scoped = "country_name" in aliases.columns and "country_name" in df.columns
+    global_aliases = aliases.where(F.col("country_name").isNull()) if scoped else aliases
+    table = unique_aliases(global_aliases)
+    joined = cleaned.join(table, cleaned["_lookup"] == table["alias"], "left").drop("alias")
+    if scoped:
+        local = unique_aliases(aliases.where(F.col("country_name").isNotNull()), ("country_name", "alias")) \
+            .select(F.col("country_name").alias("_alias_country"), F.col("alias").alias("_alias_key"),
+                    F.col("alias_target").alias("_local_target"))
+        joined = (joined.join(local, (joined["country_name"] == local["_alias_country"])
+                              & (joined["_lookup"] == local["_alias_key"]), "left")
+                  .withColumn("alias_target", F.coalesce("_local_target", "alias_target"))
+                  .drop("_alias_country", "_alias_key", "_local_target"))
     if squash_before_lookup:
         final = F.coalesce(F.col("alias_target"), F.col("_lookup"))
     else:
         final = squash_whitespace(F.coalesce(F.col("alias_target"), F.col("_lookup")))
-    return joined.withColumn("region_name_final", final).drop("_lookup", "alias", "alias_target")
+    return joined.withColumn("region_name_final", final).drop("_lookup", "alias_target")
 
 
 def clean_trends(trends: DataFrame, aliases: DataFrame, squash_before_lookup: bool = False) -> DataFrame:
