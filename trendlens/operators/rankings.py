@@ -34,17 +34,31 @@ def rank1_term_counts(wide: DataFrame, term_col: str = "translate",
     return count_rows(at_rank(wide, 1), [*by, term_col])
 
 
-def keep_group_max(counts: DataFrame, by: list[str], value: str = "count") -> DataFrame:
-    """Rows whose ``value`` equals their group's maximum (all ties kept)."""
+def keep_group_max(counts: DataFrame, by: list[str], value: str = "count",
+                   bounded_groups: bool = False) -> DataFrame:
+    """Rows whose ``value`` equals their group's maximum (all ties kept).
+
+    ``bounded_groups`` declares that the groups form a bounded set (such as
+    countries); the one-row-per-group maxima are then broadcast, so the
+    counts are filtered in place instead of being shuffled again.
+    """
     maxima = counts.groupBy(*by).agg(F.max(value).alias("_max"))
+    if bounded_groups:
+        maxima = F.broadcast(maxima)
     return (counts.join(maxima, by)
             .where(F.col(value) == F.col("_max")).drop("_max"))
 
 
 def tied_top_terms(counts: DataFrame, by: list[str], term_col: str,
-                   value: str = "count", out_col: str = "top_terms") -> DataFrame:
-    """Per group, every term tied at the highest count, sorted by code point and joined by ', '."""
-    top = keep_group_max(counts, by, value)
+                   value: str = "count", out_col: str = "top_terms",
+                   bounded_groups: bool | None = None) -> DataFrame:
+    """Per group, every term tied at the highest count, sorted by code point and joined by ', '.
+
+    Groups of one country column are a bounded set, so their maxima are broadcast.
+    """
+    if bounded_groups is None:
+        bounded_groups = list(by) == ["country_name"]
+    top = keep_group_max(counts, by, value, bounded_groups)
     return top.groupBy(*by).agg(
         F.array_join(F.array_sort(F.collect_list(term_col)), ", ").alias(out_col),
         F.max(value).alias(value),
