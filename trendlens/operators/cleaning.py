@@ -67,13 +67,42 @@ def clean_region_names(df: DataFrame, aliases: DataFrame, squash_before_lookup:
     return joined.withColumn("region_name_final", final).drop("_lookup", "alias_target")
 
 
-def clean_trends(trends: DataFrame, aliases: DataFrame, squash_before_lookup: bool = False) -> DataFrame:
-    """The batch cleaning job's rows: one output row per input row, in the cleaned schema."""
+def clean_trends(trends: DataFrame, aliases: DataFrame, squash_before_lookup: bool = False,
+                 name_lookup: DataFrame | None = None) -> DataFrame:
+    """The batch cleaning job's rows: one output row per input row, in the cleaned schema.
+
+    With ``name_lookup`` (from :func:`region_name_lookup`) the cleaned names
+    are joined in per distinct region name instead of being computed on
+    every row.
+    """
     df = coerce_dates(trends)
-    df = clean_region_names(df, aliases, squash_before_lookup)
+    if name_lookup is None:
+        df = clean_region_names(df, aliases, squash_before_lookup)
+    else:
+        lookup = name_lookup.select(F.col("region_name").alias("_name"), "region_name_cleaned",
+                                    "region_name_final")
+        df = df.join(lookup, df["region_name"].eqNullSafe(lookup["_name"]), "left").drop("_name")
     return df.select(*CLEAN_COLUMNS)
 
 
+def region_name_lookup(trends: DataFrame, aliases: DataFrame, squash_before_lookup: bool = False,
+                       max_broadcast_names: int = 2_000_000) -> DataFrame:
+    """Cleaned names of every distinct region name, ready to join to the rows.
+
+    The table is checkpointed (so it is computed once) and its size checked:
+    up to ``max_broadcast_names`` names it is broadcast, so the rows are
+    never shuffled; beyond that it is joined by a shuffle join.
+    """
+    from trendlens.runtime import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(trends.sparkSession)
+    names = clean_region_names(trends.select("region_name").distinct(), aliases, squash_before_lookup)
+    names = names.select("region_name", "region_name_cleaned", "region_name_final").checkpoint(eager=True)
+    if names.count() <= max_broadcast_names:
+        return F.broadcast(names)
+    return names
+
+
 def with_term_groups(df: DataFrame, term_groups: DataFrame) -> DataFrame:
     """Left-join term groups on exact ``translate`` and derive ``final_term``.
 

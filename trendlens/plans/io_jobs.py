@@ -6,7 +6,7 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from trendlens.operators import matching, quality, refresh
+from trendlens.operators import cleaning, matching, quality, refresh
 from trendlens.plans import common
 from trendlens.runtime import run_folder
 from trendlens.sources import csv_files, geojson
@@ -18,13 +18,16 @@ def clean_trends(spark: SparkSession, folder: str, target: str | None = None,
                  squash_before_lookup: bool = False) -> DataFrame:
     """Batch cleaning: write the cleaned rows (replacing earlier output) and their reports.
 
+    Region names are cleaned once per distinct name and joined to the rows.
     Reports written beside the rows: nulls per column, date validity,
     country-code mismatches and poor boundary matches per country. They
     read the written rows, so cleaning runs once.
     """
     target = target or run_folder(spark, "clean")
-    rows = replace_table(common.cleaned(spark, folder, squash_before_lookup),
-                         posixpath.join(target, "cleaned"))
+    trends, aliases = common.trends(spark, folder), common.aliases(spark, folder)
+    lookup = cleaning.region_name_lookup(trends, aliases, squash_before_lookup)
+    cleaned_rows = cleaning.clean_trends(trends, aliases, squash_before_lookup, name_lookup=lookup)
+    rows = replace_table(cleaned_rows, posixpath.join(target, "cleaned"))
     countries = common.countries(spark, folder)
     replace_table(quality.null_profile(rows), posixpath.join(target, "null_counts"))
     replace_table(quality.date_validity(rows), posixpath.join(target, "date_validity"))
