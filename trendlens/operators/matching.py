@@ -89,15 +89,16 @@ def data_keys(rows: DataFrame) -> DataFrame:
 
 
 def resolve_regions(names: DataFrame, rows: DataFrame, countries: DataFrame,
-                    cutoff: float = 0.8) -> DataFrame:
+                    cutoff: float = 0.8, keys: DataFrame | None = None) -> DataFrame:
     """Resolve every boundary feature of countries present in ``rows`` to data region keys.
 
     match_kind is 'exact' when the feature's key is one of the country's
     data keys (score 1.0), else 'fuzzy' for the data key c with the highest
     ratio(a = c, b = key) of at least ``cutoff`` (ties to the largest c),
-    else 'all' (data_key and score null).
+    else 'all' (data_key and score null). ``keys`` may pass in
+    :func:`data_keys` of ``rows`` when it is already computed.
     """
-    keys = data_keys(rows).select("country_name", "data_key").distinct()
+    keys = (keys if keys is not None else data_keys(rows)).select("country_name", "data_key").distinct()
     candidates = keys.groupBy("country_name").agg(F.collect_list("data_key").alias("candidates"))
     feats = (names.join(countries_with_boundaries(names, countries), "iso3")
              .join(candidates, "country_name"))
@@ -116,9 +117,9 @@ def resolve_regions(names: DataFrame, rows: DataFrame, countries: DataFrame,
     return exact_rows.unionByName(other_rows)
 
 
-def with_data_key(rows: DataFrame) -> DataFrame:
+def with_data_key(rows: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     """Attach each row's region key (computed once per distinct region and joined back)."""
-    keys = data_keys(rows).select(F.col("country_name").alias("_kc"),
+    keys = (keys if keys is not None else data_keys(rows)).select(F.col("country_name").alias("_kc"),
                                   F.col("region_name_final").alias("_kr"), "data_key")
     cond = (rows["country_name"] == keys["_kc"]) & rows["region_name_final"].eqNullSafe(keys["_kr"])
     return rows.join(keys, cond).drop("_kc", "_kr")

@@ -58,9 +58,10 @@ def poor_match_counts(spark: SparkSession, folder: str) -> DataFrame:
     return matching.poor_match_counts(matching.poor_region_matches(_best(spark, folder)))
 
 
-def _resolved(spark: SparkSession, folder: str, rows: DataFrame | None = None) -> DataFrame:
+def _resolved(spark: SparkSession, folder: str, rows: DataFrame | None = None,
+              keys: DataFrame | None = None) -> DataFrame:
     rows = rows if rows is not None else common.remapped(spark, folder)
-    return matching.resolve_regions(_names(spark, folder), rows, common.countries(spark, folder))
+    return matching.resolve_regions(_names(spark, folder), rows, common.countries(spark, folder), keys=keys)
 
 
 def resolve_boundary_regions(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,14 +69,14 @@ def resolve_boundary_regions(spark: SparkSession, folder: str) -> DataFrame:
     return _resolved(spark, folder).select("iso3", "position", "name_1", "match_kind", "data_key", "score")
 
 
-def boundary_region_metrics(rows: DataFrame, resolved: DataFrame) -> DataFrame:
+def boundary_region_metrics(rows: DataFrame, resolved: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     """The drill-down panel of every resolved feature, from per-key and per-country aggregates.
 
     A feature's slice is its country's rows with the resolved key (or all of
     them), so metrics are computed once per (country, key) and once per
     country and joined to the features, instead of copying rows per feature.
     """
-    keyed = matching.with_data_key(rows)
+    keyed = matching.with_data_key(rows, keys)
     kb = ["country_name", "data_key"]
     by_key = drilldown.key_metrics(keyed, kb, with_regions=False).join(
         drilldown.most_frequent_term(drilldown.term_frequencies(keyed, kb), kb,
@@ -94,7 +95,8 @@ def boundary_region_metrics(rows: DataFrame, resolved: DataFrame) -> DataFrame:
 
 def key_metrics_by_boundary_region(spark: SparkSession, folder: str) -> DataFrame:
     rows = common.remapped(spark, folder)
-    return boundary_region_metrics(rows, _resolved(spark, folder, rows))
+    keys = matching.data_keys(rows)
+    return boundary_region_metrics(rows, _resolved(spark, folder, rows, keys), keys)
 
 
 def region_slice(spark: SparkSession, folder: str, country: str = SLICE_COUNTRY,
