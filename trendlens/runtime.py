@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 # Settings that matter at any scale: adaptive execution re-plans joins and
 # partition counts from runtime sizes and splits skewed join partitions.
 SESSION_DEFAULTS = {
+    # Batch jobs need no web UI; pass {"spark.ui.enabled": "true"} in ``extra`` to get one.
+    "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
