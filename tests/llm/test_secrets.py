@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 
@@ -58,6 +59,18 @@ def test_ledger_scans_only_new_texts_and_rules(spark, frame, tmp_folder):
     assert rules == {("assign/1", "access/1"), ("hex/1",)}
 
 
+def test_counts_and_digest_of_the_documents_table(spark, frame, tmp_folder):
+    frame.write.parquet(tmp_folder + "/documents.parquet")
+    rows = {r["doc_id"]: r for r in secrets.document_secrets(spark, tmp_folder).collect()}
+    for i, text in enumerate(made_up_texts()):
+        spans = brute_spans(text)
+        joined = ",".join(f"{kind}:{start}:{end}" for start, _, end, kind in spans)
+        assert rows[i]["spans"] == joined
+        assert rows[i]["base_sha256"] == hashlib.sha256(joined.encode()).hexdigest()
+        assert [rows[i][f"n_{k}"] for k in ("assign", "access", "hex")] == [
+            sum(s[3] == k for s in spans) for k in ("assign", "access", "hex")]
+
+
 def test_redaction_replaces_joined_spans(frame):
     kept = {r["doc_id"]: r for r in secrets.redact(frame).collect()}
     for i, text in enumerate(made_up_texts()):

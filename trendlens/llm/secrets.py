@@ -88,7 +88,8 @@ def scan_versions(versions: DataFrame, ledger: str | None = None, rules: tuple[R
     spark = versions.sparkSession
     ensure_checkpoint_dir(spark)
     ledger = ledger or run_folder(spark, "secret-ledger")
-    spark.createDataFrame([], LEDGER).write.mode("append").parquet(ledger)
+    no_rows = spark.range(0).select(F.from_json(F.lit("{}"), LEDGER).alias("row")).select("row.*")
+    no_rows.write.mode("append").parquet(ledger)  # so that a new ledger can be read
     known = spark.read.schema(LEDGER).parquet(ledger)
 
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -146,6 +147,6 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: how many secrets of each kind, a digest of the spans, and the spans as ``kind:start:end``."""
     found = scan_versions(spark.read.parquet(table_path(folder, "documents")))
     spans = F.array_join(F.transform("found", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    counts = [F.size(F.filter("found", lambda s, kind=rule.kind: s["kind"] == kind)).cast("long").alias(f"n_{rule.kind}")
+    counts = [(F.size("found") - F.size(F.array_remove(F.col("found.kind"), rule.kind))).cast("long").alias(f"n_{rule.kind}")
               for rule in RULES]
     return found.select("doc_id", *counts, F.sha2(spans, 256).alias("base_sha256"), spans.alias("spans"))
