@@ -48,9 +48,9 @@ def test_forced_cuts_cross_no_token(encoder):
 
 def test_forgetting_changes_nothing(encoder, monkeypatch):
     texts = made_up_texts()[:80]
-    whole = [encoder.encode(t) for t in texts]
+    whole = [list(encoder.encode(t)) for t in texts]
     monkeypatch.setattr(byte_pairs, "REMEMBERED", 5)
-    assert [encoder.encode(t) for t in texts] == whole
+    assert [list(encoder.encode(t)) for t in texts] == whole
 
 
 def test_columns_on_a_table(spark, tmp_folder):

@@ -3,7 +3,7 @@
 Merges only ever join neighbouring bytes that stand next to each other inside
 some token of the vocabulary. Where two neighbouring bytes do so in no token,
 no merge can cross, so the text is certainly cut there. Each fragment between
-cuts is encoded by itself, remembered, and the results are concatenated.
+cuts is encoded by itself, and the results are concatenated.
 
 The vocabulary is a byte-level tokenizer file (JSON) of the ``tokenizers``
 library. Results equal that library's, without special tokens added and with
@@ -16,9 +16,9 @@ import json
 import os
 from array import array
 from collections.abc import Iterable
-from hashlib import sha256
 from heapq import heapify, heappop, heappush
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark import Broadcast
@@ -32,7 +32,7 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 #: A space after another sign always starts a word, so long texts are read in pieces cut there.
 WORD_START = regex.compile(r"(?<=\S)(?= )")
 PIECE = 1 << 16
-#: Words and fragments remembered by a task before it starts afresh.
+#: Words that a task remembers, twice over.
 REMEMBERED = 400_000
 
 
@@ -69,13 +69,14 @@ class BytePairEncoder:
         self.bytes_of |= {i: content.encode() for content, i in self.special.items()}
         names = sorted(self.special, key=len, reverse=True)
         self.special_names = regex.compile("(" + "|".join(map(regex.escape, names)) + ")") if names else None
-        self.words: dict[str, tuple[int, ...]] = {}
-        self.fragments: dict[bytes, tuple[int, ...]] = {}
+        #: Packed ids of words met lately, and of those met before them; a word that comes up again stays.
+        self.words: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def __getstate__(self):
-        return self.__dict__ | {"words": {}, "fragments": {}}
+        return self.__dict__ | {"words": {}, "older": {}}
 
-    def _merged(self, fragment: bytes) -> tuple[int, ...]:
+    def _merged(self, fragment: bytes) -> list[int]:
         """Join the neighbouring pair of the lowest rank, leftmost first, until none is left."""
         ids, ranks = [self.byte_ids[b] for b in fragment], self.ranks
         if len(ids) < 64:
@@ -89,7 +90,7 @@ class BytePairEncoder:
                     waiting[k - 1] = rank_of((ids[k - 1], ids[k]), none)
                 if k < len(waiting):
                     waiting[k] = rank_of((ids[k], ids[k + 1]), none)
-            return tuple(ids)
+            return ids
         # For long fragments: pairs wait in a heap, and links between neighbours replace deletions.
         after = [*range(1, len(ids)), -1]
         before = [*range(-1, len(ids) - 1)]
@@ -107,39 +108,37 @@ class BytePairEncoder:
                 right = after[left] if left >= 0 else -1
                 if right >= 0 and (pair := (ids[left], ids[right])) in ranks:
                     heappush(waiting, (ranks[pair], left, *pair))
-        return tuple(i for i in ids if i >= 0)
-
-    def _word(self, word: str) -> tuple[int, ...]:
-        data, joined, found, start = word.encode(), self.joined, [], 0
-        cuts = [k for k in range(1, len(data)) if not joined[data[k - 1] << 8 | data[k]]]
-        for end in (*cuts, len(data)):
-            fragment = data[start:end]
-            ids = self.fragments.get(fragment)
-            if ids is None:
-                if len(self.fragments) >= REMEMBERED:
-                    self.fragments.clear()
-                ids = self.fragments[fragment] = self._merged(fragment)
-            found += ids
-            start = end
+        return [i for i in ids if i >= 0]
+
+    def _word(self, word: str) -> bytes:
+        """Encode a word fragment by fragment, unless it is still remembered."""
+        packed = self.words.get(word) or self.older.get(word)
+        if packed is None:
+            data, joined, ids, start = word.encode(), self.joined, [], 0
+            for cut in [k for k in range(1, len(data)) if not joined[data[k - 1] << 8 | data[k]]]:
+                ids += self._merged(data[start:cut])
+                start = cut
+            packed = array("i", ids + self._merged(data[start:])).tobytes()
         if len(self.words) >= REMEMBERED:
-            self.words.clear()
-        ids = self.words[word] = tuple(found)
-        return ids
+            self.older, self.words = self.words, {}
+        self.words[word] = packed
+        return packed
 
-    def encode(self, text: str) -> array:
-        ids, words = array("i"), self.words
+    def encode(self, text: str) -> np.ndarray:
+        """Token ids of a text."""
+        packed = []
         for part in self.special_names.split(text) if self.special_names else [text]:
             if part in self.special:
-                ids.append(self.special[part])
+                packed.append(array("i", [self.special[part]]).tobytes())
                 continue
             start = 0
             while start < len(part):
                 cut = WORD_START.search(part, start + PIECE) if len(part) - start > PIECE else None
                 end = cut.start() if cut else len(part)
-                for word in WORDS.findall(part, start, end):
-                    ids.extend(words.get(word) or self._word(word))
+                known = self.words.get
+                packed.append(b"".join([known(word) or self._word(word) for word in WORDS.findall(part, start, end)]))
                 start = end
-        return ids
+        return np.frombuffer(b"".join(packed), np.int32)
 
     def decode(self, ids: Iterable[int]) -> bytes:
         """The text in UTF-8; bytes that form no character, as in ids cut out of a text, become U+FFFD."""
@@ -159,11 +158,7 @@ def encoded(text: Column, tokenizer: str | None = None) -> Column:
 
     @F.arrow_udf("array<int>")
     def ids_of(texts: pa.Array) -> pa.Array:
-        sizes, ids = array("q", [0]), array("i")
-        for text in texts:
-            ids.extend(encoder.value.encode(text.as_py()))
-            sizes.append(len(ids))
-        return pa.LargeListArray.from_arrays(pa.array(sizes, pa.int64()), pa.array(ids, pa.int32())).cast(pa.list_(pa.int32()))
+        return pa.array([encoder.value.encode(text.as_py()) for text in texts], pa.list_(pa.int32()))
 
     return ids_of(F.coalesce(text, F.lit("")))
 
@@ -174,7 +169,7 @@ def decoded(ids: Column, tokenizer: str | None = None) -> Column:
 
     @F.arrow_udf("string")
     def text_of(ids: pa.Array) -> pa.Array:
-        return pa.array([encoder.value.decode(row.as_py()) for row in ids], pa.binary()).cast(pa.string())
+        return pa.array([encoder.value.decode(row.values.to_numpy().tolist()) for row in ids], pa.binary()).cast(pa.string())
 
     return text_of(F.coalesce(ids, F.array().cast("array<int>")))
 
