@@ -49,6 +49,22 @@ def test_dbscan_matches_brute_force(spark):
     assert got == brute_dbscan(weights)
 
 
+def test_long_chain_is_one_cluster(spark):
+    # Made-up texts: each shares two of its three words with the next, so 300 of them form a chain.
+    texts = [f"word{i} word{i + 1} word{i + 2}" for i in range(300)]
+    df = spark.createDataFrame([(t, 1) for t in texts], "translate string, rows long")
+    rows = dbscan_terms(df.select("translate"), df).collect()
+    assert len(rows) == 300 and {r["normalized_term"] for r in rows} == {min(texts)}
+
+
+def test_dbscan_at_a_radius_that_is_no_binary_fraction(spark):
+    # Made-up texts that share exactly three of ten words.
+    texts = ["a b c d e f", "a b c u v w x", "a b c u v w x d e f", "d e f g h i"]
+    df = spark.createDataFrame([(t, 1) for t in texts], "translate string, rows long")
+    got = {tuple(r) for r in dbscan_terms(df.select("translate"), df, eps=0.7, min_points=2).collect()}
+    assert {r[0] for r in got} == set(texts)
+
+
 def test_word_counts_rules(spark):
     # Made-up translations with a possessive, a number, stop words and a null.
     rows = spark.createDataFrame(

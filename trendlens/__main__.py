@@ -1,10 +1,11 @@
 """Run one job over a folder of Parquet tables.
 
-    python -m trendlens JOB FOLDER [--out PATH] [--show N] [--master URL]
+    python -m trendlens JOB FOLDER [--target PATH] [--out PATH] [--show N] [--master URL]
 
 JOB is a job function name from ``trendlens.plans`` (for example
 ``top_rank1_terms`` or ``clean_trends``). With ``--out`` the result is written
-as Parquet; otherwise the first rows are shown.
+as Parquet; otherwise the first rows are shown. Jobs that keep tables, state or
+progress do so under ``--target``, and go on from there when run again.
 """
 
 from __future__ import annotations
@@ -37,6 +38,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="trendlens", description=__doc__.splitlines()[0])
     parser.add_argument("job", help="job name, or 'list'")
     parser.add_argument("folder", nargs="?", help="folder holding the Parquet tables")
+    parser.add_argument("--target", help="where the job keeps its own tables (default: a new folder each time)")
     parser.add_argument("--out", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")
     parser.add_argument("--master", help="Spark master URL (default: from the environment)")
@@ -47,8 +49,12 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in jobs or not args.folder:
         parser.error(f"unknown job or missing folder; try 'list' ({len(jobs)} jobs)")
-    spark = build_session(args.master)
-    result = jobs[args.job](spark, args.folder)
+    job, options = jobs[args.job], {}
+    if args.target:
+        if "target" not in inspect.signature(job).parameters:
+            parser.error(f"{args.job} keeps no tables of its own")
+        options = {"target": args.target}
+    result = job(build_session(args.master), args.folder, **options)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

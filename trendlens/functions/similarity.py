@@ -6,9 +6,8 @@ the same on the pieces to its left and right; 1.0 when both are empty. It is
 not symmetric. Python's ``difflib`` computes exactly this when its junk
 heuristic is off, so the UDFs call it on each candidate list.
 
-The UDFs take one name and an array of choices: the choices of one country
-are a short, bounded list (its boundary regions or its distinct data keys),
-so no pair rows are ever materialised.
+The UDFs take one name and an array of choices, a bounded part of those of its
+country, so no pair rows are ever materialised.
 """
 
 from difflib import SequenceMatcher
@@ -36,9 +35,6 @@ def _best_match_udf(prefer_largest: bool, name_is_a: bool):
     def best_of(names: pd.Series, choices: pd.Series) -> pd.DataFrame:
         from difflib import SequenceMatcher as Matcher
 
-        def score(a, b):
-            return Matcher(None, a, b, autojunk=False).ratio()
-
         out_choice, out_score = [], []
         for name, options in zip(names, choices):
             best_choice, best_score = None, -1.0
@@ -46,7 +42,11 @@ def _best_match_udf(prefer_largest: bool, name_is_a: bool):
                 for choice in options:
                     if choice is None:
                         continue
-                    sc = score(name, choice) if name_is_a else score(choice, name)
+                    match = Matcher(None, *((name, choice) if name_is_a else (choice, name)), autojunk=False)
+                    # Both are upper bounds of the ratio; a choice that could still tie is compared.
+                    if match.real_quick_ratio() < best_score or match.quick_ratio() < best_score:
+                        continue
+                    sc = match.ratio()
                     if best_choice is None or sc > best_score or (
                             sc == best_score and (choice > best_choice if prefer_largest
                                                   else choice < best_choice)):
@@ -55,7 +55,8 @@ def _best_match_udf(prefer_largest: bool, name_is_a: bool):
             out_score.append(best_score if best_choice is not None else None)
         return pd.DataFrame({"choice": out_choice, "score": out_score})
 
-    return pandas_udf(best_of, MATCH_TYPE)
+    # Marked as not repeatable, so that a filter on the score doesn't run it twice.
+    return pandas_udf(best_of, MATCH_TYPE).asNondeterministic()
 
 
 # Best choice b for name a by ratio(a=name, b=choice); ties to the smallest choice.

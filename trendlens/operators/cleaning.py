@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, functions as F
 from trendlens.functions.dates import strict_date
 from trendlens.functions.regions import squash_whitespace, strip_admin_words
 from trendlens.schemas import CLEAN_COLUMNS
+from trendlens.sources.sinks import replace_table
 
 
 def unique_aliases(aliases: DataFrame, keys: tuple[str, ...] = ("alias",)) -> DataFrame:
@@ -85,22 +86,22 @@ def clean_trends(trends: DataFrame, aliases: DataFrame, squash_before_lookup: bo
     return df.select(*CLEAN_COLUMNS)
 
 
-def region_name_lookup(trends: DataFrame, aliases: DataFrame, squash_before_lookup: bool = False,
-                       max_broadcast_names: int = 2_000_000) -> DataFrame:
+def region_name_lookup(trends: DataFrame, aliases: DataFrame, path: str, squash_before_lookup: bool = False) -> DataFrame:
     """Cleaned names of every distinct region name, ready to join to the rows.
 
-    The table is checkpointed (so it is computed once) and its size checked:
-    up to ``max_broadcast_names`` names it is broadcast, so the rows are
-    never shuffled; beyond that it is joined by a shuffle join.
+    The table is written to ``path`` and read back, so Spark knows its real
+    size when it chooses how to join it.
     """
-    from trendlens.runtime import ensure_checkpoint_dir
-
-    ensure_checkpoint_dir(trends.sparkSession)
     names = clean_region_names(trends.select("region_name").distinct(), aliases, squash_before_lookup)
-    names = names.select("region_name", "region_name_cleaned", "region_name_final").checkpoint(eager=True)
-    if names.count() <= max_broadcast_names:
-        return F.broadcast(names)
-    return names
+    return replace_table(names.select("region_name", "region_name_cleaned", "region_name_final"), path)
+
+
+def fill_translations(rows: DataFrame) -> DataFrame:
+    """Give rows without a translation their term's, if other rows of the term agree on one."""
+    known = (rows.where(F.col("translate").isNotNull()).groupBy(F.col("term").alias("_term"))
+             .agg(F.min("translate").alias("_one"), F.max("translate").alias("_last")).where(F.col("_one") == F.col("_last")))
+    return (rows.join(known, F.col("term") == F.col("_term"), "left")
+            .withColumn("translate", F.coalesce("translate", "_one")).select(*rows.columns))
 
 
 def with_term_groups(df: DataFrame, term_groups: DataFrame) -> DataFrame:

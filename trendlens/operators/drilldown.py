@@ -61,6 +61,12 @@ def most_frequent_term(freqs: DataFrame, by: list[str], term_col: str = "transla
         F.max("count").alias(out_count))
 
 
+def panel(rows: DataFrame, by: list[str], term_col: str = "translate", with_regions: bool = True) -> DataFrame:
+    """Key metrics of each group with its most frequent term and that term's rows."""
+    top = most_frequent_term(term_frequencies(rows, by, term_col), by, term_col, "top_term", "top_term_count")
+    return key_metrics(rows, by, term_col, with_regions).join(top, by, "left")
+
+
 def best_term_ranks(rows: DataFrame, by: list[str], term_col: str = "translate") -> DataFrame:
     """Per group and term: best rank, the newest non-null week at that rank, popularity, position.
 

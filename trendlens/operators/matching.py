@@ -9,9 +9,10 @@ Two directions, as the cleaning audit and the drill-down use them:
   data, else the best fuzzy data key scoring at least 0.8, else all regions.
 
 Work happens on distinct names only. A country's choices (its boundary
-names, or its distinct data keys) form one short array joined to each name,
-and a vectorised UDF scores the name against the array, so no row per
-(name, choice) pair is ever produced.
+names, or its distinct data keys) are dealt into arrays of about
+``CHOICES_PER_PART``. A vectorised UDF finds a name's best choice in each, and
+the best of these wins, so no row per (name, choice) pair is ever produced and
+no array grows with the data.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from trendlens.functions.keys import match_key, with_match_key
 from trendlens.functions.similarity import best_candidate_for_key, best_choice_for_name, round_score
 
+CHOICES_PER_PART = 500
 FILE_ISO3_PATTERN = r"^gadm41_(.*)_1\.json$"
 
 
@@ -51,6 +53,15 @@ def countries_with_boundaries(names: DataFrame, countries: DataFrame) -> DataFra
     return F.broadcast(countries.select("country_name", "iso3")).join(files, "iso3")
 
 
+def _choice_parts(choices: DataFrame, choice: str) -> DataFrame:
+    """(country_name, choices): the distinct non-null choices of each country in arrays of bounded size."""
+    distinct = choices.where(F.col(choice).isNotNull()).select("country_name", F.col(choice).alias("_choice")).distinct()
+    parts = distinct.groupBy("country_name").agg(F.ceil(F.count(F.lit(1)) / CHOICES_PER_PART).alias("_parts"))
+    return (distinct.join(parts, "country_name")
+            .groupBy("country_name", F.pmod(F.xxhash64("_choice"), F.col("_parts")).alias("_part"))
+            .agg(F.collect_list("_choice").alias("choices")).drop("_part"))
+
+
 def best_boundary_match(data_names: DataFrame, names: DataFrame, countries: DataFrame) -> DataFrame:
     """Per country with a boundary file and distinct data name, the most similar boundary name.
 
@@ -58,18 +69,18 @@ def best_boundary_match(data_names: DataFrame, names: DataFrame, countries: Data
     ratio(a = data name, b = boundary name), unrounded; ties go to the
     smallest boundary name.
     """
-    choices = (names.join(countries_with_boundaries(names, countries), "iso3")
-               .groupBy("country_name").agg(F.collect_list("name_nospace").alias("choices")))
+    choices = _choice_parts(names.join(countries_with_boundaries(names, countries), "iso3"), "name_nospace")
     data = (data_names.where(F.col("region_name_final").isNotNull())
             .select("country_name", "region_name_final").distinct())
-    scored = data.join(choices, "country_name").withColumn(
-        "m", best_choice_for_name(F.col("region_name_final"), F.col("choices")))
-    return scored.select(
+    best = (data.join(choices, "country_name")
+            .withColumn("m", best_choice_for_name(F.col("region_name_final"), F.col("choices")))
+            .groupBy("country_name", "region_name_final")
+            .agg(F.min_by("m", F.struct(-F.col("m.score"), F.col("m.choice"))).alias("m")))
+    return best.select(
         F.col("country_name").alias("country"),
         F.col("region_name_final").alias("region_in_dataset"),
         F.col("m.choice").alias("geojson_best_match"),
-        F.col("m.score").alias("similarity_score"),
-    ).where(F.col("geojson_best_match").isNotNull())
+        F.col("m.score").alias("similarity_score"))
 
 
 def poor_region_matches(best: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -99,21 +110,22 @@ def resolve_regions(names: DataFrame, rows: DataFrame, countries: DataFrame,
     :func:`data_keys` of ``rows`` when it is already computed.
     """
     keys = (keys if keys is not None else data_keys(rows)).select("country_name", "data_key").distinct()
-    candidates = keys.groupBy("country_name").agg(F.collect_list("data_key").alias("candidates"))
     feats = (names.join(countries_with_boundaries(names, countries), "iso3")
-             .join(candidates, "country_name"))
-    exact = F.array_contains(F.col("candidates"), F.col("match_key"))
-    exact_rows = feats.where(exact).select(
+             .join(keys.select("country_name").distinct(), "country_name")
+             .select("iso3", "position", "name_1", "country_name", "match_key"))
+    exact = keys.withColumnRenamed("data_key", "match_key")
+    exact_rows = feats.join(exact, ["country_name", "match_key"], "left_semi").select(
         "iso3", "position", "name_1", "country_name", F.lit("exact").alias("match_kind"),
         F.col("match_key").alias("data_key"), F.lit(1.0).alias("score"))
-    scored = feats.where(~exact).withColumn(
-        "m", best_candidate_for_key(F.col("match_key"), F.col("candidates")))
-    hit = F.coalesce(F.col("m.score") >= F.lit(cutoff), F.lit(False))
-    other_rows = scored.select(
+    others = feats.join(exact, ["country_name", "match_key"], "left_anti")
+    best = (others.select("country_name", "match_key").distinct().join(_choice_parts(keys, "data_key"), "country_name")
+            .withColumn("m", best_candidate_for_key(F.col("match_key"), F.col("choices")))
+            .groupBy("country_name", "match_key").agg(F.max(F.struct("m.score", "m.choice")).alias("m"))
+            .where(F.col("m.score") >= F.lit(cutoff)))
+    other_rows = others.join(best, ["country_name", "match_key"], "left").select(
         "iso3", "position", "name_1", "country_name",
-        F.when(hit, F.lit("fuzzy")).otherwise(F.lit("all")).alias("match_kind"),
-        F.when(hit, F.col("m.choice")).alias("data_key"),
-        F.when(hit, F.col("m.score")).alias("score"))
+        F.when(F.col("m").isNotNull(), F.lit("fuzzy")).otherwise(F.lit("all")).alias("match_kind"),
+        F.col("m.choice").alias("data_key"), F.col("m.score").alias("score"))
     return exact_rows.unionByName(other_rows)
 
 

@@ -52,6 +52,23 @@ def build_star(wide: DataFrame) -> dict[str, DataFrame]:
     return tables
 
 
+def with_key_problems(wide: DataFrame, countries: DataFrame) -> DataFrame:
+    """Add ``reasons``: why a wide row would break the star's keys; empty for rows that can be loaded."""
+    codes = (countries.groupBy("country_code").agg(F.count(F.lit(1)).alias("_sharing"))
+             .join(countries.select("country_name", "country_code"), "country_code")
+             .select(F.col("country_name").alias("_country"), F.col("country_code").alias("_code"), "_sharing"))
+    several = (wide.groupBy(F.col("term").alias("_term"))
+               .agg((F.min("translate") != F.max("translate")).alias("_several")).where("_several"))
+    known = wide.join(F.broadcast(codes), F.col("country_name") == F.col("_country"), "left").join(
+        several, F.col("term") == F.col("_term"), "left")
+    reasons = F.array_compact(F.array(
+        F.when(F.col("region_name").isNull(), "no region name"),
+        F.when(~F.col("country_code").eqNullSafe(F.col("_code")) | F.col("_code").isNull(), "country code is not the country's"),
+        F.when(F.col("_sharing") > 1, "country code of several countries"),
+        F.when(F.col("_several"), "several translations")))
+    return known.select(*wide.columns, reasons.alias("reasons"))
+
+
 def _key_array(key: list[str]):
     return F.array(*[F.col(k).cast("string") for k in key])
 

@@ -8,8 +8,6 @@ filter that Spark plans as a group limit applied before the shuffle.
 
 from __future__ import annotations
 
-from math import log
-
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 # A token is a maximal run of Unicode word characters and apostrophes that
@@ -91,18 +89,16 @@ def _fuse(items: DataFrame, by: list[str], item: str) -> tuple[DataFrame, DataFr
     return fused, key_map
 
 
-def _loglik(k: Column, n: Column, x: Column) -> Column:
-    return F.log(F.greatest(x, F.lit(1e-10))) * k + F.log(F.greatest(F.lit(1.0) - x, F.lit(1e-10))) * (n - k)
-
+def collocation_score(pair: Column, first: Column, second: Column, total: Column) -> Column:
+    """How much more often two words stand together than chance has it: the G statistic of their two-by-two table.
 
-def collocation_score(c12: Column, c1: Column, c2: Column, n: Column) -> Column:
-    """Dunning's log-likelihood ratio that two words form a pair more often than chance."""
-    p = c2 / n
-    p1 = c12 / c1
-    p2 = (c2 - c12) / (n - c1)
-    s = (_loglik(c12, c1, p) + _loglik(c2 - c12, n - c1, p)
-         - _loglik(c12, c1, p1) - _loglik(c2 - c12, n - c1, p2))
-    return F.when((n <= c1) | (n <= c2), F.lit(0.0)).otherwise(F.lit(-2.0) * s)
+    Each cell of the table (either word with or without the other) adds twice its count times the logarithm of count
+    over expected count; empty cells add nothing.
+    """
+    cells = [(pair, first, second), (first - pair, first, total - second),
+             (second - pair, total - first, second), (total - first - second + pair, total - first, total - second)]
+    return 2 * sum((F.when((seen > 0) & (row > 0) & (column > 0), seen * F.log(seen * total / (row * column))).otherwise(0.0)
+                    for seen, row, column in cells), F.lit(0.0))
 
 
 def cloud_frequencies(rows: DataFrame, by: list[str], text_col: str, stop_words: DataFrame,

@@ -89,6 +89,14 @@ def study_subset(spark: SparkSession, folder: str, weeks=STUDY_WEEKS, max_rank:
                       & F.col("week").isin([F.to_date(F.lit(w)) for w in weeks]))
 
 
+def translation_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Terms whose translation is missing in some rows or differs between them, to check before a load."""
+    terms = common.trends(spark, folder).groupBy("term").agg(
+        F.array_sort(F.collect_set("translate")).alias("translations"),
+        F.count_if(F.col("translate").isNull()).alias("missing_rows"), F.count(F.lit(1)).alias("total_rows"))
+    return terms.where((F.col("missing_rows") > 0) | (F.size("translations") > 1))
+
+
 # DuckDB SQL stating each audit's result over the raw tables; tests compare.
 _VALID = ("coalesce(regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}') "
           "AND substr({c}, 1, 4) <> '0000' AND try_strptime({c}, '%Y-%m-%d') IS NOT NULL, false)")
@@ -198,3 +206,9 @@ FROM cleaned_base c LEFT JOIN alias_lookup a
   ON regexp_replace(c.region_name_cleaned, '""" + common._DUCK_WHITESPACE + """', '', 'g') = a.alias
 WHERE c.region_name IS NOT NULL
 """)
+
+TRANSLATION_AUDIT_SQL = """
+SELECT term, coalesce(list_sort(list(DISTINCT translate) FILTER (translate IS NOT NULL)), []) AS translations,
+       CAST(count_if(translate IS NULL) AS BIGINT) AS missing_rows, CAST(count(*) AS BIGINT) AS total_rows
+FROM trend_rows GROUP BY term HAVING count_if(translate IS NULL) > 0 OR count(DISTINCT translate) > 1
+"""

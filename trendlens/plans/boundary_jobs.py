@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from trendlens.functions.keys import with_match_key
-from trendlens.operators import cleaning, drilldown, matching
+from trendlens.operators import cleaning, drilldown, matching, words
 from trendlens.plans import common
+from trendlens.runtime import run_folder
+from trendlens.sources.sinks import replace_table
 
 SLICE_COUNTRY = "India"
 
@@ -60,7 +64,7 @@ def poor_match_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def _resolved(spark: SparkSession, folder: str, rows: DataFrame | None = None,
               keys: DataFrame | None = None) -> DataFrame:
-    rows = rows if rows is not None else common.remapped(spark, folder)
+    rows = rows if rows is not None else common.region_pairs(spark, folder)
     return matching.resolve_regions(_names(spark, folder), rows, common.countries(spark, folder), keys=keys)
 
 
@@ -69,7 +73,8 @@ def resolve_boundary_regions(spark: SparkSession, folder: str) -> DataFrame:
     return _resolved(spark, folder).select("iso3", "position", "name_1", "match_kind", "data_key", "score")
 
 
-def boundary_region_metrics(rows: DataFrame, resolved: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+def boundary_region_metrics(rows: DataFrame, resolved: DataFrame, keys: DataFrame | None = None,
+                            term_col: str = "translate") -> DataFrame:
     """The drill-down panel of every resolved feature, from per-key and per-country aggregates.
 
     A feature's slice is its country's rows with the resolved key (or all of
@@ -78,14 +83,10 @@ def boundary_region_metrics(rows: DataFrame, resolved: DataFrame, keys: DataFram
     """
     keyed = matching.with_data_key(rows, keys)
     kb = ["country_name", "data_key"]
-    by_key = drilldown.key_metrics(keyed, kb, with_regions=False).join(
-        drilldown.most_frequent_term(drilldown.term_frequencies(keyed, kb), kb,
-                                     out_term="top_term", out_count="top_term_count"), kb, "left")
+    by_key = drilldown.panel(keyed, kb, term_col, with_regions=False)
     cb = ["country_name"]
-    by_country = drilldown.key_metrics(rows, cb).join(
-        drilldown.most_frequent_term(drilldown.term_frequencies(rows, cb), cb,
-                                     out_term="top_term", out_count="top_term_count"), cb, "left")
-    cols = ["iso3", "position", "match_kind", "unique_rank1_terms", "total_terms",
+    by_country = drilldown.panel(rows, cb, term_col)
+    cols = ["country_name", "iso3", "position", "match_kind", "unique_rank1_terms", "total_terms",
             "regions_selected", "top_term", "top_term_count"]
     keyed_part = (resolved.where(F.col("match_kind") != F.lit("all"))
                   .join(by_key, kb, "left").withColumn("regions_selected", F.lit(1).cast("bigint")))
@@ -95,8 +96,33 @@ def boundary_region_metrics(rows: DataFrame, resolved: DataFrame, keys: DataFram
 
 def key_metrics_by_boundary_region(spark: SparkSession, folder: str) -> DataFrame:
     rows = common.remapped(spark, folder)
+    keys = matching.data_keys(common.region_pairs(spark, folder))
+    return boundary_region_metrics(rows, _resolved(spark, folder, rows, keys), keys).drop("country_name")
+
+
+def drilldown_selected_weeks(spark: SparkSession, folder: str, first: str = "2025-01-01", last: str = "2025-12-31",
+                             translated: bool = False, target: str | None = None) -> DataFrame:
+    """The drill-down page for the weeks from ``first`` to ``last``: a panel per country and boundary region.
+
+    A country's own panel has position 0. Best term ranks and word counts for
+    the same weeks are written beside the panels. By default terms are shown in
+    their original language, except words of countries with another script.
+    """
+    target, by = target or run_folder(spark, "selected-weeks"), ["country_name"]
+    weeks = common.remapped(spark, folder).where(F.col("week").between(F.to_date(F.lit(first)), F.to_date(F.lit(last))))
+    rows = replace_table(weeks, posixpath.join(target, "rows"))
+    term = drilldown.display_term(translated)
+    replace_table(drilldown.best_term_ranks(rows, by, term), posixpath.join(target, "best_term_ranks"))
+    latin = common.countries(spark, folder).select("country_name", "latin_script")
+    cloud = rows.join(F.broadcast(latin), "country_name", "left").withColumn(
+        "cloud_text", drilldown.cloud_term(F.coalesce("latin_script", F.lit(False)), translated))
+    replace_table(words.word_counts(cloud, by, "cloud_text", common.stop_words(spark, folder)),
+                  posixpath.join(target, "word_counts"))
     keys = matching.data_keys(rows)
-    return boundary_region_metrics(rows, _resolved(spark, folder, rows, keys), keys)
+    regions = boundary_region_metrics(rows, _resolved(spark, folder, rows, keys), keys, term).drop("iso3")
+    countries = drilldown.panel(rows, by, term).select(
+        "*", F.lit(0).alias("position"), F.lit("all").alias("match_kind")).select(*regions.columns)
+    return replace_table(countries.unionByName(regions), posixpath.join(target, "panels"))
 
 
 def region_slice(spark: SparkSession, folder: str, country: str = SLICE_COUNTRY,

@@ -64,6 +64,17 @@ def remapped(spark: SparkSession, folder: str) -> DataFrame:
     return star.remap_regions(star_view(spark, folder), mapping)
 
 
+def region_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """The distinct (country_name, region_name_final) of :func:`remapped`, without building its rows."""
+    rows = trends(spark, folder)
+    ranked = (rows.where(F.col("rank").between(1, 5) & F.col("term").isNotNull()).select("region_name", "country_code").distinct()
+              .where(F.col("region_name").isNotNull()))
+    named = ranked.join(rows.select("country_code", "country_name").distinct(), "country_code")
+    mapping = cleaning.region_mapping_from_rows(rows, aliases(spark, folder), na_as_null=True)
+    return (named.join(mapping, ["country_name", "region_name"], "left")
+            .where(F.col("country_name").isNotNull()).select("country_name", "region_name_final").distinct())
+
+
 def non_null(df: DataFrame, *cols: str) -> DataFrame:
     for c in cols:
         df = df.where(F.col(c).isNotNull())

@@ -205,9 +205,7 @@ def drilldown_all_countries(spark: SparkSession, folder: str, target: str | None
     target = target or run_folder(spark, "drilldown")
     rows = replace_table(common.remapped(spark, folder), posixpath.join(target, "rows"))
     by = ["country_name"]
-    metrics = drilldown.key_metrics(rows, by).join(
-        drilldown.most_frequent_term(drilldown.term_frequencies(rows, by), by,
-                                     out_term="top_term", out_count="top_term_count"), by, "left")
+    metrics = drilldown.panel(rows, by)
     replace_table(drilldown.best_term_ranks(rows, by), posixpath.join(target, "best_term_ranks"))
     latin = common.countries(spark, folder).select("country_name", "latin_script")
     cloud = rows.join(F.broadcast(latin), "country_name", "left").withColumn(

@@ -1,10 +1,10 @@
-"""Trend history jobs: how a term's rank moves across weeks, and how refreshes revise a week."""
+"""Trend history jobs: how terms move across weeks, regions and countries, and how refreshes revise a week."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from trendlens.operators import drilldown, refresh
+from trendlens.operators import drilldown, rankings, refresh
 from trendlens.plans import common
 
 
@@ -70,6 +70,42 @@ def rank1_concentration_by_region(spark: SparkSession, folder: str) -> DataFrame
         *by, "top_term", "top_count", "rank1_rows", "share")
 
 
+def number_one_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Unbroken runs of weeks in which a translated term led its country, tied leaders included.
+
+    Weeks count as unbroken if each lies exactly seven days after the one
+    before. Within a country, term and day of the week, weeks less seven days
+    for each earlier one are the same throughout a run.
+    """
+    rows = common.non_null(refresh.with_parsed_dates(common.trends(spark, folder)).where(F.col("rank") == 1), "translate", "week")
+    by = ["country_name", "week"]
+    counts = rows.groupBy(*by, "translate").agg(F.count(F.lit(1)).alias("n"))
+    leaders = rankings.keep_group_max(counts, by, "n")
+    day = F.pmod(F.datediff("week", F.lit("1970-01-01").cast("date")), F.lit(7))
+    earlier = F.row_number().over(Window.partitionBy("country_name", "translate", "day").orderBy("week"))
+    return (leaders.withColumn("day", day).withColumn("run", F.date_sub("week", 7 * earlier))
+            .groupBy("country_name", "translate", "day", "run")
+            .agg(F.min("week").alias("first_week"), F.max("week").alias("last_week"), F.count(F.lit(1)).cast("int").alias("weeks"))
+            .drop("day", "run"))
+
+
+def term_arrival_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """The first week of each grouped term in each country, and the days since its first week anywhere."""
+    rows = common.non_null(common.wide(spark, folder), "final_term", "week")
+    first = rows.groupBy("final_term", "country_name").agg(F.min("week").alias("first_week"))
+    anywhere = F.min("first_week").over(Window.partitionBy("final_term"))  # a row per country
+    return first.withColumn("days_after_first", F.datediff("first_week", anywhere))
+
+
+def region_term_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """For each two regions of a country that share rank-1 terms: how many."""
+    rows = common.non_null(common.remapped(spark, folder).where(F.col("rank") == 1), "region_name_final", "translate")
+    terms = rows.select("country_name", "translate", F.col("region_name_final").alias("region_a")).distinct()
+    others = terms.withColumnRenamed("region_a", "region_b")
+    return (terms.join(others, ["country_name", "translate"]).where(F.col("region_a") < F.col("region_b"))
+            .groupBy("country_name", "region_a", "region_b").agg(F.count(F.lit(1)).alias("shared_terms")))
+
+
 # DuckDB SQL stating each job's result over the raw tables; tests compare.
 TERM_RANK_HISTORY_SQL = "WITH " + common.REMAPPED_ROWS_CTE + """
 SELECT country_name, region_name_final, translate, week, min(rank) AS best_rank,
@@ -121,3 +157,33 @@ SELECT top.country_name, top.region_name_final, top.translate AS top_term, CAST(
        CAST(t.total AS BIGINT) AS rank1_rows, top.n / t.total AS share
 FROM top JOIN t ON top.country_name = t.country_name AND top.region_name_final = t.region_name_final
 """
+
+NUMBER_ONE_RUNS_SQL = "WITH " + common.CLEANED_ROWS_CTE + """
+, n AS (SELECT country_name, week, translate, count(*) AS n FROM cleaned_base
+        WHERE rank = 1 AND translate IS NOT NULL AND week IS NOT NULL GROUP BY ALL)
+, lead AS (SELECT * FROM n QUALIFY n = max(n) OVER (PARTITION BY country_name, week))
+, starts AS (SELECT l.* FROM lead l WHERE NOT EXISTS (
+    SELECT 1 FROM lead p WHERE p.country_name = l.country_name AND p.translate = l.translate AND p.week = l.week - 7))
+, ends AS (SELECT l.* FROM lead l WHERE NOT EXISTS (
+    SELECT 1 FROM lead p WHERE p.country_name = l.country_name AND p.translate = l.translate AND p.week = l.week + 7))
+SELECT s.country_name, s.translate, s.week AS first_week, min(e.week) AS last_week,
+       CAST((min(e.week) - s.week) / 7 + 1 AS INTEGER) AS weeks
+FROM starts s JOIN ends e ON e.country_name = s.country_name AND e.translate = s.translate AND e.week >= s.week
+                         AND (e.week - s.week) % 7 = 0
+GROUP BY s.country_name, s.translate, s.week
+"""
+
+TERM_ARRIVAL_BY_COUNTRY_SQL = "WITH " + common.WIDE_ROWS_CTE + """
+, f AS (SELECT final_term, country_name, min(week) AS first_week FROM wide
+        WHERE final_term IS NOT NULL AND week IS NOT NULL GROUP BY ALL)
+SELECT *, CAST(first_week - min(first_week) OVER (PARTITION BY final_term) AS INTEGER) AS days_after_first FROM f
+"""
+
+REGION_TERM_OVERLAP_SQL = "WITH " + common.REMAPPED_ROWS_CTE + """
+SELECT a.country_name, a.region_name_final AS region_a, b.region_name_final AS region_b,
+       CAST(count(DISTINCT a.translate) AS BIGINT) AS shared_terms
+FROM (SELECT DISTINCT country_name, region_name_final, translate FROM remapped WHERE rank = 1) a
+JOIN (SELECT DISTINCT country_name, region_name_final, translate FROM remapped WHERE rank = 1) b
+  ON a.country_name = b.country_name AND a.translate = b.translate AND a.region_name_final < b.region_name_final
+GROUP BY ALL
+"""

@@ -25,7 +25,7 @@ def clean_trends(spark: SparkSession, folder: str, target: str | None = None,
     """
     target = target or run_folder(spark, "clean")
     trends, aliases = common.trends(spark, folder), common.aliases(spark, folder)
-    lookup = cleaning.region_name_lookup(trends, aliases, squash_before_lookup)
+    lookup = cleaning.region_name_lookup(trends, aliases, posixpath.join(target, "region_names"), squash_before_lookup)
     cleaned_rows = cleaning.clean_trends(trends, aliases, squash_before_lookup, name_lookup=lookup)
     rows = replace_table(cleaned_rows, posixpath.join(target, "cleaned"))
     countries = common.countries(spark, folder)

@@ -1,4 +1,4 @@
-"""Streaming jobs over a folder's trend_rows file, each with its own sink and checkpoint."""
+"""Streaming jobs over a folder's trend_rows table, each with its own sink and checkpoint."""
 
 from __future__ import annotations
 
@@ -6,9 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trendlens.plans import common
 from trendlens.runtime import run_folder
+from trendlens.sources.tables import table_path
 from trendlens.streaming import jobs
 
-TREND_FILE = "trend_rows.parquet"
+PART_FILES = "*.parquet"
+
+
+def _source(folder: str) -> str:
+    """The table as a pattern that only it matches: with one, a stream reads a single file as well as a folder of parts."""
+    return table_path(folder, "trend_rows").removesuffix("t") + "[t]"
 
 
 def _paths(spark: SparkSession, name: str, target: str | None) -> dict[str, str]:
@@ -17,34 +23,34 @@ def _paths(spark: SparkSession, name: str, target: str | None) -> dict[str, str]
 
 def stream_clean_trends(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     p = _paths(spark, "stream-clean", target)
-    return jobs.clean_stream(spark, folder, TREND_FILE, common.aliases(spark, folder),
+    return jobs.clean_stream(spark, _source(folder), PART_FILES, common.aliases(spark, folder),
                              p["sink"], p["checkpoint"])
 
 
 def stream_dedup_trend_rows(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     p = _paths(spark, "stream-dedup", target)
-    return jobs.dedup_stream(spark, folder, TREND_FILE, p["sink"], p["checkpoint"])
+    return jobs.dedup_stream(spark, _source(folder), PART_FILES, p["sink"], p["checkpoint"])
 
 
 def stream_latest_refresh(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     p = _paths(spark, "stream-latest", target)
-    return jobs.latest_refresh_stream(spark, folder, TREND_FILE, p["sink"], p["checkpoint"], p["staging"])
+    return jobs.latest_refresh_stream(spark, _source(folder), PART_FILES, p["sink"], p["checkpoint"], p["staging"])
 
 
 def stream_quality_counts(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     p = _paths(spark, "stream-quality", target)
-    return jobs.quality_counts_stream(spark, folder, TREND_FILE, p["sink"], p["checkpoint"])
+    return jobs.quality_counts_stream(spark, _source(folder), PART_FILES, p["sink"], p["checkpoint"])
 
 
 def stream_rank1_term_counts(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     p = _paths(spark, "stream-rank1", target)
-    return jobs.rank1_counts_stream(spark, folder, TREND_FILE, common.aliases(spark, folder),
+    return jobs.rank1_counts_stream(spark, _source(folder), PART_FILES, common.aliases(spark, folder),
                                     common.term_groups(spark, folder), p["sink"], p["checkpoint"])
 
 
 def stream_top_rank1_terms(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     p = _paths(spark, "stream-top", target)
-    return jobs.top_rank1_terms_stream(spark, folder, TREND_FILE, common.aliases(spark, folder),
+    return jobs.top_rank1_terms_stream(spark, _source(folder), PART_FILES, common.aliases(spark, folder),
                                        common.term_groups(spark, folder), p["sink"], p["checkpoint"])
 
 

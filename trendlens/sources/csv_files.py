@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from trendlens.schemas import TERM_GROUPS, TREND_COLUMNS
+from trendlens.sources.tables import require_columns
 
 # Texts read as null (the usual CSV reader defaults), besides the empty field.
 NULL_TOKENS = [
@@ -36,6 +37,13 @@ def null_tokens_to_null(col: str, tokens=NULL_TOKENS):
     return F.when((c == F.lit("")) | c.isin(list(tokens)), F.lit(None)).otherwise(c)
 
 
+def _read_columns(spark: SparkSession, path: str, columns: list[str], null_tokens, multi_line: bool = True) -> DataFrame:
+    """The named columns of headed CSV files, as text; stops if one is missing."""
+    raw = spark.read.options(**_CSV_OPTIONS).option("multiLine", multi_line).csv(path)
+    require_columns(raw, columns, path)
+    return raw.select(*[null_tokens_to_null(c, null_tokens).alias(c) for c in columns])
+
+
 def read_trends_csv(spark: SparkSession, path: str, null_tokens=NULL_TOKENS,
                     multi_line: bool = True) -> DataFrame:
     """Read trend rows from headed CSV by column name; rank as int and score as double.
@@ -43,11 +51,7 @@ def read_trends_csv(spark: SparkSession, path: str, null_tokens=NULL_TOKENS,
     ``multi_line`` allows quoted line breaks at the cost of splitting files
     only at file boundaries (each part file is still read in parallel).
     """
-    raw = (spark.read.options(**_CSV_OPTIONS)
-           .option("multiLine", "true" if multi_line else "false")
-           .option("inferSchema", "false")
-           .csv(path))
-    text = raw.select(*[null_tokens_to_null(c, null_tokens).alias(c) for c in TREND_COLUMNS])
+    text = _read_columns(spark, path, TREND_COLUMNS, null_tokens, multi_line)
     return text.withColumns({
         "rank": F.col("rank").try_cast("int"),
         "score": F.col("score").try_cast("double"),
@@ -62,9 +66,7 @@ def read_cleaned_csv(spark: SparkSession, path: str, null_tokens=NULL_TOKENS) ->
     """
     from trendlens.functions.dates import strict_date
 
-    raw = (spark.read.options(**_CSV_OPTIONS).option("multiLine", "true").csv(path))
-    cols = TREND_COLUMNS + ["region_name_cleaned", "region_name_final"]
-    text = raw.select(*[null_tokens_to_null(c, null_tokens).alias(c) for c in cols])
+    text = _read_columns(spark, path, TREND_COLUMNS + ["region_name_cleaned", "region_name_final"], null_tokens)
     return text.withColumns({
         "week": strict_date("week"),
         "refresh_date": strict_date("refresh_date"),
@@ -74,5 +76,5 @@ def read_cleaned_csv(spark: SparkSession, path: str, null_tokens=NULL_TOKENS) ->
 
 
 def read_term_groups_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a headed CSV of (translate, normalized_term) term groups; no null tokens apply."""
-    return spark.read.options(**_CSV_OPTIONS).schema(TERM_GROUPS).csv(path)
+    """Read term groups from headed CSV by column name, whatever their order, with the same null tokens."""
+    return _read_columns(spark, path, TERM_GROUPS.fieldNames(), NULL_TOKENS)

@@ -3,8 +3,8 @@
 Writing groups a file's features (a bounded list: one country's first-level
 regions) into one pretty-printed document per output folder
 ``<folder>/file_name=<name>/``. Reading uses a declared nested schema with
-``multiLine`` and takes the file name from the folder, then explodes the
-features with their position in file order.
+``multiLine``, from such folders or from plain files as delivered, then
+explodes the features with their position in file order.
 """
 
 from __future__ import annotations
@@ -31,9 +31,13 @@ def write_feature_collections(features: DataFrame, folder: str) -> None:
 
 def read_feature_collections(spark: SparkSession, folder: str) -> DataFrame:
     """Read every FeatureCollection under ``folder``: one row per feature with its file and position."""
-    docs = (spark.read.schema(FEATURE_COLLECTION).option("multiLine", "true")
+    docs = (spark.read.schema(FEATURE_COLLECTION).option("multiLine", "true").option("recursiveFileLookup", "true")
             .json(folder))
-    return docs.select("file_name", F.posexplode("features").alias("pos", "feature")).select(
+    # Plain files carry their own name; the writer above can only name the folder.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    named = F.regexp_extract(path, "/file_name=([^/]*)/[^/]*$", 1)
+    name = F.when(named != "", named).otherwise(F.substring_index(path, "/", -1))
+    return docs.select(name.alias("file_name"), F.posexplode("features").alias("pos", "feature")).select(
         "file_name", (F.col("pos") + 1).cast("int").alias("position"), "feature.*")
 
 

@@ -5,15 +5,56 @@ from __future__ import annotations
 import posixpath
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+
+
+def write_partitioned(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite",
+                      dynamic: bool = False) -> None:
+    """Write ``df``, with ``dynamic`` replacing only the partitions that it holds.
+
+    Rows are first dealt by the partition columns, so the number of files follows
+    the size of the data; Spark splits large partitions and joins small ones.
+    """
+    writer = df.write
+    if partition_by:
+        writer = df.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
+    if dynamic:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.mode(mode).parquet(path)
+
+
+def read_if_there(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing was written there yet."""
+    try:
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+@contextmanager
+def staged(df: DataFrame, root: str, partition_by: list[str] | None = None) -> Iterator[DataFrame]:
+    """``df`` written to a new folder under ``root`` and read back; the folder is removed afterwards.
+
+    This lets a job replace a table that ``df`` reads.
+    """
+    spark, path = df.sparkSession, posixpath.join(root, f"staged-{uuid.uuid4().hex[:12]}")
+    write_partitioned(df, path, partition_by)
+    try:
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Replace the Parquet table at ``path`` with ``df`` and return the table as written."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    write_partitioned(df, path, partition_by)
     read = df.sparkSession.read.parquet(path)
     return read.select(*df.columns)
 
@@ -29,11 +70,7 @@ def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], target: st
     """
     version = posixpath.join(target, f"v-{uuid.uuid4().hex[:12]}")
     for name, df in tables.items():
-        writer = df.write.mode("overwrite")
-        cols = (partition_by or {}).get(name)
-        if cols:
-            writer = writer.partitionBy(*cols)
-        writer.parquet(posixpath.join(version, name))
+        write_partitioned(df, posixpath.join(version, name), (partition_by or {}).get(name))
     spark.createDataFrame([(version,)], "version string").coalesce(1) \
         .write.mode("overwrite").parquet(posixpath.join(target, "_current"))
     return version

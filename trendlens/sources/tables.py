@@ -13,13 +13,19 @@ def table_path(folder: str, name: str) -> str:
     return posixpath.join(folder, f"{name}.parquet")
 
 
+def require_columns(df: DataFrame, columns: list[str], source: str) -> None:
+    """Stop if ``df`` lacks one of the ``columns``."""
+    if missing := [c for c in columns if c not in df.columns]:
+        raise ValueError(f"{source} lacks the columns {missing}")
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``{folder}/{name}.parquet``, binding its columns by name to the declared schema."""
-    schema = TABLE_SCHEMAS.get(name)
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(table_path(folder, name))
+    path, schema = table_path(folder, name), TABLE_SCHEMAS.get(name)
+    if schema is None:
+        return spark.read.parquet(path)
+    require_columns(spark.read.parquet(path), schema.fieldNames(), path)  # a declared schema alone would read nulls
+    return spark.read.schema(schema).parquet(path)
 
 
 def read_trend_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
@@ -41,9 +47,7 @@ def read_catalog_table(spark: SparkSession, name: str) -> DataFrame:
     short = name.split(".")[-1]
     schema = TABLE_SCHEMAS.get(short)
     if schema is not None:
-        missing = [f.name for f in schema.fields if f.name not in df.columns]
-        if missing:
-            raise ValueError(f"table {name} lacks columns {missing}")
+        require_columns(df, schema.fieldNames(), name)
         df = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
     return df
 

@@ -4,8 +4,8 @@ Each job reads trend rows landing as Parquet files, keeps its progress (and
 any aggregation state) in a checkpoint folder, and writes to a sink whose
 final content does not depend on batch sizes or restarts:
 
-* append sinks (cleaned rows, distinct rows) use the file sink, whose commit
-  log makes every micro-batch land exactly once;
+* cleaned rows use the file sink, whose commit log makes every micro-batch land
+  exactly once; distinct rows are added if the table lacks them;
 * running counts and top terms are update-mode aggregations: each batch
   merges only the changed counts into a table partitioned by country, and
   recomputes top terms for the countries it touched;
@@ -21,14 +21,15 @@ run them again (or on a schedule) to pick up new files.
 from __future__ import annotations
 
 import posixpath
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from trendlens.functions.dates import is_valid_date_text, strict_date
 from trendlens.operators import cleaning, rankings, refresh
-from trendlens.schemas import TREND_COLUMNS
+from trendlens.schemas import TREND_COLUMNS, TREND_ROWS
+from trendlens.sources.sinks import read_if_there, staged, write_partitioned
 from trendlens.sources.tables import read_trend_stream
 
 
@@ -56,13 +57,27 @@ def dedup_stream(spark: SparkSession, source: str, file_glob: str, sink: str, ch
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Emit each distinct trend row once, however often it repeats across batches and restarts.
 
-    The state holds one key per distinct row seen, kept in the state store
-    (RocksDB when configured) rather than in memory.
+    The table itself is the memory: it is partitioned by refresh date, and a
+    batch adds those of its rows that the partitions of its dates lack. So no
+    stream state grows, and a batch replayed after a failure adds nothing.
     """
+    delivered = F.coalesce(F.date_format(strict_date("refresh_date"), "yyyy-MM-dd"), F.lit("undated"))
+    schema = T.StructType([*TREND_ROWS.fields, T.StructField("delivered", T.StringType())])
+
+    def add(batch: DataFrame, epoch_id: int) -> None:
+        rows = batch.withColumn("delivered", delivered).distinct().persist()
+        known = read_if_there(batch.sparkSession, sink, schema)
+        if known is None:
+            fresh = rows
+        else:
+            fresh = rows.subtract(known.join(F.broadcast(rows.select("delivered").distinct()), "delivered", "left_semi")
+                                  .select(*rows.columns))
+        write_partitioned(fresh, sink, ["delivered"], mode="append")
+        rows.unpersist()
+
     rows = read_trend_stream(spark, source, file_glob, max_files_per_trigger)
-    distinct = rows.dropDuplicates(TREND_COLUMNS)
-    _run(distinct.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint)
-    return spark.read.parquet(sink).select(*TREND_COLUMNS)
+    _run(rows.writeStream.foreachBatch(add), checkpoint)
+    return spark.read.schema(schema).parquet(sink).select(*TREND_COLUMNS)
 
 
 def latest_refresh_stream(spark: SparkSession, source: str, file_glob: str, state: str, checkpoint: str,
@@ -99,29 +114,25 @@ def _rank1_counts(spark: SparkSession, source: str, file_glob: str, aliases: Dat
     return rankings.rank1_term_counts(wide)
 
 
-def merge_changed_counts(spark: SparkSession, changed: DataFrame, counts_path: str, staging_root: str,
-                         by: list[str], key: list[str]) -> DataFrame:
-    """Merge changed running counts into a table partitioned by ``by``; returns the touched groups' rows.
+@contextmanager
+def merged_counts(changed: DataFrame, counts_path: str, staging_root: str, by: list[str],
+                  key: list[str]) -> Iterator[DataFrame]:
+    """Merge changed running counts into a table partitioned by ``by``; gives the touched groups' rows.
 
-    Only the touched groups are read and rewritten (dynamic partition
-    overwrite), via a staging folder so a table is never read and replaced
-    by the same job. Replaying the same changes gives the same table.
+    Only the touched groups are read and rewritten. The batch is computed once,
+    and replaying the same changes gives the same table.
     """
-    groups = changed.select(*by).distinct()
-    try:
-        current = spark.read.parquet(counts_path)
-        kept = (current.join(groups, by, "left_semi")
+    changed = changed.persist()
+    current = read_if_there(changed.sparkSession, counts_path)
+    merged = changed
+    if current is not None:
+        kept = (current.join(changed.select(*by).distinct(), by, "left_semi")
                 .join(changed.select(*key), key, "left_anti"))
-        merged = kept.unionByName(changed.select(*current.columns))
-    except AnalysisException as missing:
-        if "PATH_NOT_FOUND" not in str(missing):
-            raise
-        merged = changed
-    staging = posixpath.join(staging_root, f"counts-{uuid.uuid4().hex[:12]}")
-    merged.write.mode("overwrite").partitionBy(*by).parquet(staging)
-    (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*by).parquet(counts_path))
-    return spark.read.parquet(staging)
+        merged = changed.unionByName(kept)
+    with staged(merged, staging_root, by) as touched:
+        write_partitioned(touched, counts_path, by, dynamic=True)
+        yield touched
+    changed.unpersist()
 
 
 def rank1_counts_stream(spark: SparkSession, source: str, file_glob: str, aliases: DataFrame,
@@ -137,8 +148,8 @@ def rank1_counts_stream(spark: SparkSession, source: str, file_glob: str, aliase
     staging = staging or posixpath.join(checkpoint, "_staging")
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        merge_changed_counts(batch.sparkSession, batch, sink, staging,
-                             ["country_name"], ["country_name", "translate"])
+        with merged_counts(batch, sink, staging, ["country_name"], ["country_name", "translate"]):
+            pass
 
     _run(counts.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
     return spark.read.parquet(sink).select("country_name", "translate", "count")
@@ -153,13 +164,10 @@ def top_rank1_terms_stream(spark: SparkSession, source: str, file_glob: str, ali
     counts_path = posixpath.join(sink, "_counts")
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
-        session = batch.sparkSession
-        touched = merge_changed_counts(session, batch, counts_path, staging,
-                                       ["country_name"], ["country_name", "translate"])
-        top = rankings.tied_top_terms(touched, ["country_name"], "translate")
-        (top.select("country_name", "top_terms", "count").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("country_name")
-         .parquet(posixpath.join(sink, "top")))
+        with merged_counts(batch, counts_path, staging, ["country_name"], ["country_name", "translate"]) as touched:
+            top = rankings.tied_top_terms(touched, ["country_name"], "translate")
+            write_partitioned(top.select("country_name", "top_terms", "count"), posixpath.join(sink, "top"),
+                              ["country_name"], dynamic=True)
 
     _run(counts.writeStream.outputMode("update").foreachBatch(publish), checkpoint)
     return spark.read.parquet(posixpath.join(sink, "top")).select("country_name", "top_terms", "count")
@@ -181,11 +189,13 @@ def late_rows_stream(spark: SparkSession, source: str, file_glob: str, late: str
     rows = refresh.with_parsed_dates(read_trend_stream(spark, source, file_glob, max_files_per_trigger))
 
     def route(batch: DataFrame, epoch_id: int) -> None:
+        batch = batch.persist()
         late_rows, on_time_rows = refresh.split_late(batch, max_days)
         late_rows.select(*refresh.LATE_COLUMNS).write.mode("overwrite").parquet(
             posixpath.join(late, f"batch={epoch_id}"))
         on_time_rows.drop("days_after_week").write.mode("overwrite").parquet(
             posixpath.join(on_time, f"batch={epoch_id}"))
+        batch.unpersist()
 
     _run(rows.writeStream.foreachBatch(route), checkpoint)
     return spark.read.parquet(late).select(*refresh.LATE_COLUMNS)
