@@ -54,7 +54,7 @@ def test_long_chain_is_one_cluster(spark):
     texts = [f"word{i} word{i + 1} word{i + 2}" for i in range(300)]
     df = spark.createDataFrame([(t, 1) for t in texts], "translate string, rows long")
     rows = dbscan_terms(df.select("translate"), df).collect()
-    assert len(rows) == 300 and {r["normalized_term"] for r in rows} == {min(texts)}
+    assert len(rows) == 300 and {r["normalized_term"] for r in rows} == {min(texts[1:-1])}  # the ends have one neighbour
 
 
 def test_dbscan_at_a_radius_that_is_no_binary_fraction(spark):

@@ -24,7 +24,8 @@ from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from trendlens.llm.samples import learning_rows
-from trendlens.runtime import ensure_checkpoint_dir
+from trendlens.runtime import ensure_checkpoint_dir, run_folder
+from trendlens.sources.sinks import replace_table
 from trendlens.sources.tables import table_path
 
 #: Customary notices of well-known licences.
@@ -181,12 +182,18 @@ def licence_notices(docs: DataFrame, model: LicenceModel | None = None, id_col:
     An unconfirmed paragraph keeps the family that it resembles most. Ids should be distinct.
     """
     model = model or learn_licences(docs, id_col, text_col)
-    lines = (docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(text_col, "\n")).alias("place", "line"))
-             .select("id", "place", words(F.col("line")).alias("words")))
+
+    def paragraphs(rows: DataFrame) -> DataFrame:
+        return rows.select("id", F.posexplode(F.split("text", "\n")).alias("place", "line"))
+
+    spark, texts = docs.sparkSession, docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    lines = paragraphs(texts).select("id", "place", words(F.col("line")).alias("words"))
     chance = 1 / (1 + F.exp(-(F.col("lead") * model.slope + model.level)))
-    likely = _leads(_features(lines), model.weights, model.bias).withColumn("probability", chance).where("probability > 0.5")
-    # Few paragraphs are left, whose words are fetched again.
-    compared = _most_similar(likely.join(lines, ["id", "place"]), ["family"])
+    # Written, so that Spark sees how few paragraphs are left before it plans how to fetch their texts again.
+    likely = replace_table(_leads(_features(lines), model.weights, model.bias).withColumn("probability", chance)
+                           .where("probability > 0.5"), run_folder(spark, "licence-notices"))
+    again = paragraphs(texts.join(likely.select("id").distinct(), "id", "left_semi")).join(likely, ["id", "place"])
+    compared = _most_similar(again.withColumn("words", words(F.col("line"))).drop("line"), ["family"])
     return compared.select(F.col("id").alias(id_col), F.col("place").alias("paragraph"), "family", "probability", "template",
                            "similarity", (F.col("similarity") >= SIMILARITY).alias("confirmed"))
 
