@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from trendlens.llm import licences
 
-NOTICES = {"MIT": "© 2021 Erika Mustermann. Released under the MIT License.", "GPL": "This work is licensed under the GNU General Public License, version 2.",
+NOTICES = {"MIT": "© 2021 Erika Mustermann. Released under the MIT License.",
+           "GPL": "This work is licensed under the GNU General Public License, version 2.",
            "CC": "licensed under CC BY-NC 3.0.", "Apache": "Licensed under the Apache License, Version 2.0."}
-PLAIN = ["The MIT student has a driving license.", "This work is licensed by nobody under the sun.", "", "under the", "Apache helicopters fly."]
+PLAIN = ["The MIT student has a driving license.", "This work is licensed by nobody under the sun.", "", "under the",
+         "Apache helicopters fly."]
 
 
 @pytest.fixture(scope="module")
@@ -34,8 +36,9 @@ def test_notices_are_found_and_confirmed(docs):
 
 
 def test_word_runs(spark):
-    frame = spark.createDataFrame([("A b, c 12.5",), ("one",), ("",)], "line string").select("line", licences.words(F.col("line")).alias("words"))
-    rows = {r["line"]: r for r in licences._features(frame).select("*", licences._long_runs(F.col("words")).alias("long")).collect()}
+    frame = spark.createDataFrame([("A b, c 12.5",), ("one",), ("",)], "line string")
+    frame = licences._features(frame.select("line", licences.words(F.col("line")).alias("words")))
+    rows = {r["line"]: r for r in frame.select("*", licences._long_runs(F.col("words")).alias("long")).collect()}
     assert rows["A b, c 12.5"]["words"] == ["a", "b", "c", "0", "0"] and len(rows["A b, c 12.5"]["runs"]) == 7
     assert rows["A b, c 12.5"]["long"] == ["a b c 0 0"]
     assert rows["one"]["runs"] == rows[""]["runs"] == []
