@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import as_multiset, scale_folder
-from trendlens.operators import cleaning, rankings, refresh
+from trendlens.operators import rankings, refresh
 from trendlens.plans import common
 from trendlens.streaming import jobs
 
