@@ -33,7 +33,7 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 WORD_START = regex.compile(r"(?<=\S)(?= )")
 PIECE = 1 << 16
 #: Words that a task remembers, twice over.
-REMEMBERED = 400_000
+REMEMBERED = 300_000
 
 
 def _byte_letters() -> dict[str, int]:

@@ -151,7 +151,8 @@ def _leads(paragraphs: DataFrame, weights: DataFrame, bias: list[float]) -> Data
     """
     scores = [F.struct((F.sum(F.col("weights")[k]) + F.lit(bias[k])).alias("lead"), F.lit(family).alias("family"))
               for k, family in enumerate(TEMPLATES)]
-    return (paragraphs.select("id", "place", F.explode("runs").alias("run")).join(F.broadcast(weights), "run")
+    # Plain explode would first filter on the size of the runs, which computes them, and the words, several times over.
+    return (paragraphs.select("id", "place", F.explode_outer("runs").alias("run")).join(F.broadcast(weights), "run")
             .groupBy("id", "place").agg(F.greatest(*scores).alias("best")).select("id", "place", "best.*"))
 
 
@@ -184,7 +185,7 @@ def licence_notices(docs: DataFrame, model: LicenceModel | None = None, id_col:
     model = model or learn_licences(docs, id_col, text_col)
 
     def paragraphs(rows: DataFrame) -> DataFrame:
-        return rows.select("id", F.posexplode(F.split("text", "\n")).alias("place", "line"))
+        return rows.select("id", F.posexplode_outer(F.split("text", "\n")).alias("place", "line"))
 
     spark, texts = docs.sparkSession, docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     lines = paragraphs(texts).select("id", "place", words(F.col("line")).alias("words"))
