@@ -87,6 +87,14 @@ def test_redaction_replaces_joined_spans(frame):
     assert secrets.redact(frame).columns == frame.columns
 
 
+def test_repeated_rows_keep_the_places_of_one_text(spark):
+    text = "a token=abcdef123 and password: hunter2222 end"
+    rows = [(1, text), (1, text), (1, text), (None, text + "!"), (None, text + "!"), (2, "plain"), (2, "plain")]
+    found = secrets.scan_versions(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(found) == len(rows)
+    assert all(as_spans(r) == ([] if r["doc_id"] == 2 else brute_spans(text)) for r in found)
+
+
 def test_empty_table(frame):
     assert secrets.scan_versions(frame.limit(0)).count() == 0
     assert secrets.redact(frame.limit(0)).count() == 0

@@ -71,10 +71,11 @@ def _scan(texts: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
                         F.lit(rule.least).alias("least"), _matches(F.col("text"), rule).alias("matches")))
         for rule in rules])
     found = texts.select("blob", "pending", F.explode_outer(F.filter(hits, lambda hit: hit.isNotNull())).alias("hit"))
-    # One row per match; a text without any keeps one row. What follows needs this one shuffle.
+    # One row per match; a text without any keeps one row. Rows that repeat both id and text all come here: their
+    # matches are the same and count once, so that lengths add up to places in one text.
     rows = (found.select("blob", "pending", "hit.kind", "hit.version", "hit.least",
                          F.posexplode_outer("hit.matches").alias("place", "match"))
-            .select("*", "match.*").repartition("blob"))
+            .select("*", "match.*").drop("match").distinct().repartition("blob"))
     so_far = F.sum(F.col("gap") + F.col("whole")).over(Window.partitionBy("blob", "kind", "version").orderBy("place"))
     span = F.struct((F.col("end") - F.col("whole")).alias("start"), F.col("end"), F.col("kind"), F.col("version"))
     return (rows.withColumn("end", so_far).groupBy("blob")
