@@ -12,9 +12,12 @@ from trendlens.llm import licences
 
 NOTICES = {"MIT": "© 2021 Erika Mustermann. Released under the MIT License.",
            "GPL": "This work is licensed under the GNU General Public License, version 2.",
-           "CC": "licensed under CC BY-NC 3.0.", "Apache": "Licensed under the Apache License, Version 2.0."}
+           "CC": "licensed under CC BY-NC 3.0.", "Apache": "Licensed under the Apache License, Version 2.0.",
+           "reserved": "© 2021 Erika Mustermann. All rights reserved.", "ISC": "Released under the ISC License.",
+           "AGPL": "This work is licensed under the GNU Affero General Public License, version 3.",
+           "EPL": "Licensed under the Eclipse Public License, version 1.0."}
 PLAIN = ["The MIT student has a driving license.", "This work is licensed by nobody under the sun.", "", "under the",
-         "Apache helicopters fly."]
+         "Apache helicopters fly.", "All tables are reserved tonight."]
 
 
 @pytest.fixture(scope="module")
@@ -48,7 +51,7 @@ def test_documents_table_and_empty_table(spark, docs):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     found = {r["doc_id"] for r in licences.document_licences(spark, folder).where("confirmed").collect()}
     text = F.lower("text")
-    marked = text.rlike(r"released under the mit|licensed under (cc by|the apache|the gnu)")
+    marked = text.rlike(r"released under the mit|licensed under (cc by|the apache|the gnu)|all rights reserved")
     want = {r["doc_id"] for r in spark.read.parquet(folder + "/documents.parquet").where(marked).collect()}
     assert found == want and want
     assert licences.licence_notices(docs.limit(0)).count() == 0

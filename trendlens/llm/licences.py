@@ -8,7 +8,8 @@ paragraphs turns the lead over ``unknown`` into a calibrated probability.
 
 A paragraph that is more likely than not to be a notice is compared with its
 family's templates by runs of five words. It is confirmed if they share at least
-0.8 of the runs of the shorter of the two.
+0.8 of the runs of the shorter of the two. A template of fewer than five words must
+occur as a whole.
 
 Everything runs as DataFrame expressions: weights are a small table, and scoring is
 a join with it and a sum. Null and empty texts have no paragraphs.
@@ -54,12 +55,32 @@ TEMPLATES = {
            "This work is licensed under the Creative Commons Attribution-ShareAlike 4.0 International License."],
     "public domain": ["This is free and unencumbered software released into the public domain.",
                       "To the extent possible under law, the author has waived all copyright and related rights to this work."],
+    "AGPL": ["This work is licensed under the GNU Affero General Public License, version 3.",
+             "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero "
+             "General Public License as published by the Free Software Foundation"],
+    "EPL": ["Licensed under the Eclipse Public License, version 2.0.",
+            "This program and the accompanying materials are made available under the terms of the Eclipse Public License"],
+    "EUPL": ["Licensed under the European Union Public Licence, version 1.2.", "Licensed under the EUPL, version 1.2."],
+    "CDDL": ["Licensed under the Common Development and Distribution License, version 1.0.",
+             "The contents of this file are subject to the terms of the Common Development and Distribution License"],
+    "ISC": ["Released under the ISC License.",
+            "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+            "granted, provided that the above copyright notice and this permission notice appear in all copies."],
+    "Boost": ["Distributed under the Boost Software License, Version 1.0."],
+    "zlib": ["Released under the zlib License.",
+             "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be "
+             "held liable for any damages arising from the use of this software."],
+    "Artistic": ["Licensed under the Artistic License 2.0."],
+    "reserved": ["All rights reserved.",
+                 "No part of this publication may be reproduced, distributed or transmitted in any form or by any means "
+                 "without the prior written permission of the publisher."],
 }
 #: Sentences that share words with notices but are none.
 OTHERS = ["Please bring your driving license and the vehicle papers.", "The restaurant lost its license under the new law.",
           "She studied at MIT before she moved to Boston.", "The general public is invited to the free concert.",
           "The Apache people live in the south of the country.", "The version of the report released last year is out of date.",
           "He was granted permission to use the library free of charge.", "This work is done under the terms of the contract.",
+          "She reserved all rooms of the hotel.", "Human rights are for all people.", "All seats are reserved for members.",
           "Creative people share their work with the public.", "All conditions must be met before the redistribution of land."]
 UNKNOWN = "unknown"
 #: Bounds of what is learned from: documents of the corpus, their characters, and word runs with a weight.
@@ -92,23 +113,29 @@ def _features(paragraphs: DataFrame) -> DataFrame:
             .withColumn("runs", F.concat("pairs", _joined(F.col("pairs"), F.col("words"), 2))).drop("pairs"))
 
 
-def _long_runs(array: Column) -> Column:
-    """Distinct runs of RUN words; all words, if there are fewer."""
-    places = F.sequence(F.lit(1), F.greatest(F.size(array) - RUN + 1, F.lit(1)))
-    return F.array_distinct(F.transform(places, lambda k: F.array_join(F.slice(array, k, F.lit(RUN)), " ")))
+def _long_runs(array: Column, size: int = RUN) -> Column:
+    """Distinct runs of ``size`` words; all words, if there are fewer."""
+    places = F.sequence(F.lit(1), F.greatest(F.size(array) - size + 1, F.lit(1)))
+    return F.array_distinct(F.transform(places, lambda k: F.array_join(F.slice(array, k, F.lit(size)), " ")))
 
 
 def _templates(spark: SparkSession) -> DataFrame:
     rows = [{"family": family, "template": text} for family, texts in TEMPLATES.items() for text in texts]
     return _small_table(spark, rows, "family: string, template: string").select(
-        "family", "template", _long_runs(words(F.col("template"))).alias("template_runs"))
+        "family", "template", words(F.col("template")).alias("template_words"),
+        _long_runs(words(F.col("template"))).alias("template_runs"))
+
+
+def _whole(array: str) -> Column:
+    return F.concat(F.lit(" "), F.array_join(array, " "), F.lit(" "))
 
 
 def _most_similar(paragraphs: DataFrame, same: list[str]) -> DataFrame:
     """Adds the template (with the ``same`` columns) that shares the largest part of the shorter one's runs."""
     templates = F.broadcast(_templates(paragraphs.sparkSession))
     shared = F.size(F.array_intersect("own_runs", "template_runs"))
-    part = shared / F.least(F.size("own_runs"), F.size("template_runs"))
+    part = (F.when(F.size("template_words") < RUN, _whole("words").contains(_whole("template_words")).cast("double"))
+            .otherwise(shared / F.least(F.size("own_runs"), F.size("template_runs"))))
     rows = paragraphs.withColumn("own_runs", _long_runs(F.col("words")))
     best = F.max(F.struct(part.alias("similarity"), "template"))
     keep = [c for c in paragraphs.columns if c != "words"]
@@ -130,7 +157,8 @@ def _examples(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
              .select("id", F.posexplode(F.split("text", "\n")).alias("place", "line"))
              .select("id", "place", words(F.col("line")).alias("words")).where(F.size("words") > 0))
     runs = F.broadcast(_templates(docs.sparkSession).select(F.explode("template_runs").alias("run")).distinct())
-    notices = (lines.select("id", "place", F.explode(_long_runs(F.col("words"))).alias("run"))
+    own = F.flatten(F.array(*[_long_runs(F.col("words"), size) for size in range(1, RUN + 1)]))  # templates may be short
+    notices = (lines.select("id", "place", F.explode(own).alias("run"))
                .join(runs, "run").select("id", "place").distinct())
     corpus = lines.join(notices, ["id", "place"], "left_anti").select(
         F.lit(UNKNOWN).alias("family"), "words", (F.pmod(F.xxhash64("words"), F.lit(3)) == 2).alias("test"))
