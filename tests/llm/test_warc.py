@@ -44,6 +44,18 @@ def test_round_trip(spark, pages, tmp_folder, least):
     assert {tuple(r) for r in warc.read_records(index).collect()} == want
 
 
+def test_repeated_and_missing_ids_give_one_record_a_row(spark, tmp_folder):
+    rows = [(1, "a"), (2, "a"), (2, "a"), (2, "own"), (None, "a"), (None, "b"), (None, "b"), (3, "c"), (3, "c")]
+    warc.write_streams(spark.createDataFrame(rows, "page_id long, html string").selectExpr("*", "'http://a.example' url"), tmp_folder)
+    index = warc.normalise(spark, tmp_folder + "/streams", tmp_folder)
+    got = [(r["page_id"], r["record_type"], r["refers_to"], r["payload"] and bytes(r["payload"]).decode())
+           for r in warc.read_records(index, with_payload=True).collect()]
+    want = [(1, "response", None, "a"), (2, "revisit", 1, None), (2, "revisit", 1, None), (2, "response", None, "own"),
+            (None, "revisit", 1, None), (None, "response", None, "b"), (None, "response", None, "b"),
+            (3, "response", None, "c"), (3, "response", None, "c")]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
 def test_each_record_is_a_member_and_the_text_stays_the_same(spark, pages, tmp_folder):
     warc.write_streams(pages, tmp_folder)
     index = warc.normalise(spark, tmp_folder + "/streams", tmp_folder).collect()

@@ -6,8 +6,11 @@ stream once, rewrites every record as a gzip member of its own, and returns an
 index of where each record lies, which is kept beside the archives. Any record can
 then be read by itself.
 
-Records with the same payload are stored once: that with the smallest id is the
-response, and the others revisit it.
+A payload that several pages share is stored under the smallest page id: that page
+is the response, and the others revisit it. Each row gives one record, decided by
+its own payload, so a page captured twice can be a response and a revisit; a row
+that repeats both id and payload of a response is a response too. A page without
+an id has the record id ``urn:x-page:unknown``, and no other page refers to it.
 
 Tasks open archives by their address, so they work on local, HDFS, S3 and other
 stores that pyarrow knows. A rewritten archive depends on its source alone and
@@ -38,7 +41,7 @@ from trendlens.sources.tables import table_path
 CHUNK = 1 << 20
 GZIP = 31  #: zlib's window bits for gzip members
 LEVEL = 4
-RECORD_ID = "urn:x-page:"
+RECORD_ID, NO_PAGE = "urn:x-page:", "unknown"
 INDEX = "archive string, offset long, length long, record_type string, record_id string"
 
 
@@ -62,18 +65,16 @@ def write_streams(pages: DataFrame, folder: str, captured: str = "1970-01-01T00:
     payload = F.coalesce("html", F.lit(""))
     named = pages.select("page_id", "url", payload.alias("payload"), F.octet_length(payload).alias("size"),
                          sha1_base32(payload).alias("digest"))
-    same = named.where(F.col("size") >= least_bytes).select("page_id", "digest")
-    first = same.groupBy("digest").agg(F.min("page_id").alias("first"), F.count(F.lit(1)).alias("pages"))
+    first = (named.where(F.col("size") >= least_bytes).groupBy("digest")
+             .agg(F.min("page_id").alias("first"), F.count(F.lit(1)).alias("pages")))
     # Written, so that Spark sees how few they are before it plans the join with the pages.
-    revisits = (same.join(first.where("pages > 1"), "digest").where(F.col("page_id") != F.col("first"))
-                .select("page_id", "first"))
-    revisits.write.parquet(posixpath.join(folder, "revisits"))
-    revisits = spark.read.parquet(posixpath.join(folder, "revisits"))
+    first.where("pages > 1 and first is not null").select("digest", "first").write.parquet(posixpath.join(folder, "shared"))
+    shared = spark.read.parquet(posixpath.join(folder, "shared"))
 
     def urn(page: str) -> Column:
-        return F.concat(F.lit(f"<{RECORD_ID}"), F.col(page).cast("string"), F.lit(">"))
+        return F.concat(F.lit(f"<{RECORD_ID}"), F.coalesce(F.col(page).cast("string"), F.lit(NO_PAGE)), F.lit(">"))
 
-    again = F.col("first").isNotNull()
+    again = F.col("first").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("first"))
     http = _lines([F.lit("HTTP/1.1 200 OK")], [F.lit("Content-Type: text/html; charset=utf-8")],
                   [F.lit("Content-Length: "), F.col("size").cast("string")])
     body = F.when(again, http).otherwise(F.concat(http, F.col("payload")))
@@ -85,7 +86,7 @@ def write_streams(pages: DataFrame, folder: str, captured: str = "1970-01-01T00:
                                                 "identical-payload-digest\r\nWARC-Refers-To: "), urn("first"), F.lit("\r\n")))
                    .otherwise(""), F.lit("Content-Type: application/http;msgtype=response")],
                   [F.lit("Content-Length: "), F.octet_length(body).cast("string")])
-    (named.join(revisits, "page_id", "left").select(F.concat(head, body, F.lit("\r\n")).alias("record"))
+    (named.join(shared, "digest", "left").select(F.concat(head, body, F.lit("\r\n")).alias("record"))
      .write.option("lineSep", "\r\n").option("compression", "gzip").text(posixpath.join(folder, "streams")))
 
 
@@ -172,7 +173,8 @@ def _batches(rows: Iterator[tuple], schema: str, size: int = 1000) -> Iterator[p
 
 
 def _page(urn: str | None) -> int | None:
-    return int(urn.strip("<>").removeprefix(RECORD_ID)) if urn else None
+    page = (urn or "").strip("<>").removeprefix(RECORD_ID)
+    return int(page) if page and page != NO_PAGE else None
 
 
 def read_records(index: DataFrame, with_payload: bool = False) -> DataFrame:
