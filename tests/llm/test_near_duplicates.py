@@ -64,7 +64,8 @@ def test_null_ids_and_empty_table(spark):
     frame = spark.createDataFrame([(None, "a b c d", 0, ""), (5, "a b c d", 0, ""), (None, "lone text", 0, "")], SCHEMA)
     rows = {(r["doc_id"], r["component_id"]) for r in near_duplicates.near_duplicate_groups(frame).collect()}
     assert rows == {(None, 5), (5, 5), (None, None)}
-    assert near_duplicates.first_of_each_group(frame).count() == 3
+    kept = near_duplicates.first_of_each_group(frame).select("doc_id", "text").collect()
+    assert {tuple(r) for r in kept} == {(5, "a b c d"), (None, "lone text")} and len(kept) == 2
     assert near_duplicates.near_duplicate_groups(frame.limit(0)).count() == 0
 
 

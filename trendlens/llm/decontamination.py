@@ -28,6 +28,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from trendlens.llm.row_keys import ROW_KEY, with_row_keys
 from trendlens.llm.word_hashes import shingle_hashes, word_hashes
 from trendlens.runtime import ensure_checkpoint_dir
 from trendlens.sources.tables import table_path
@@ -183,12 +184,12 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
             .select(F.col("id").alias(id_col), F.col("item").alias(item_col), "best.*"))
 
 
-def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
-                               text_col: str = "text", **options) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item; rows with a null id stay."""
+def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", **options) -> DataFrame:
+    """``docs`` without the rows that hold a benchmark item, whatever their ids."""
     ensure_checkpoint_dir(docs.sparkSession)
-    found = benchmark_passages(docs, benchmark, id_col, text_col, **options).select(id_col).distinct()
-    return docs.join(found.checkpoint(eager=True), id_col, "left_anti")
+    keyed = with_row_keys(docs)
+    found = benchmark_passages(keyed, benchmark, ROW_KEY, text_col, **options).select(ROW_KEY).distinct()
+    return keyed.join(found.checkpoint(eager=True), ROW_KEY, "left_anti").select(*docs.columns)
 
 
 def document_leaks(spark: SparkSession, folder: str) -> DataFrame:

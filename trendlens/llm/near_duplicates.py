@@ -28,8 +28,10 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from trendlens.llm.gray_index import GrayIndex, spanning_links
+from trendlens.llm.row_keys import ROW_KEY, with_row_keys
 from trendlens.operators.components import component_labels
-from trendlens.runtime import ensure_checkpoint_dir
+from trendlens.runtime import ensure_checkpoint_dir, run_folder
+from trendlens.sources.sinks import replace_table
 from trendlens.sources.tables import table_path
 
 SEED = 42
@@ -60,15 +62,18 @@ def simhash(text: bytes | None, shingle_words: int = 3) -> int:
 
 
 def with_fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                      shingle_words: int = 3) -> DataFrame:
-    """(id, fingerprint as a signed 64-bit number) of every row."""
+                      shingle_words: int = 3, name_col: str | None = None) -> DataFrame:
+    """(id, fingerprint as a signed 64-bit number, name) of every row; the name is a second number, if asked for."""
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             codes = np.fromiter((simhash(t.as_py(), shingle_words) for t in batch.column(1)), np.uint64, len(batch))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(codes.view(np.int64))], ["id", "code"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(codes.view(np.int64)), batch.column(2)],
+                                                 ["id", "code", "name"])
 
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
-    return texts.mapInArrow(hashed, "id long, code long")
+    name = F.col(name_col) if name_col else F.lit(None)
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"),
+                        name.cast("long").alias("name"))
+    return texts.mapInArrow(hashed, "id long, code long, name long")
 
 
 def _gray_rank(code) -> F.Column:
@@ -165,10 +170,18 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 def first_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                         shingle_words: int = 3, radius: int = 2) -> DataFrame:
-    """``docs`` without the near-duplicates of another row: a group keeps its smallest id; null ids stay."""
-    groups = near_duplicate_groups(docs, id_col, text_col, shingle_words, radius)
-    repeats = groups.where(F.col(id_col) != F.col("component_id")).select(id_col)
-    return docs.join(repeats, id_col, "left_anti")
+    """One row of each group of near-duplicates in ``docs``: one with the smallest id, or any if all ids are null."""
+    ensure_checkpoint_dir(docs.sparkSession)
+    keyed = with_row_keys(docs)
+    hashed = with_fingerprints(keyed, ROW_KEY, text_col, shingle_words, id_col)
+    first = F.min(F.struct(F.col("name").isNull().alias("unnamed"), "name", "id"))
+    codes = hashed.groupBy("code").agg(F.min("id").alias("id"), first.alias("first")).checkpoint(eager=True)
+    labels = component_labels(fingerprint_links(codes.select("id", "code"), radius)).withColumnRenamed("node", "id")
+    kept = (codes.join(labels, "id", "left").groupBy(F.coalesce("label", "id").alias("component"))
+            .agg(F.min("first").alias("first")).select(F.col("first.id").alias(ROW_KEY)))
+    # Written, so that Spark knows their size before it plans the join with the texts.
+    kept = replace_table(kept, run_folder(docs.sparkSession, "kept-rows"))
+    return keyed.join(kept, ROW_KEY, "left_semi").select(*docs.columns)
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,6 +23,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
+from trendlens.llm.row_keys import ROW_KEY, with_row_keys
 from trendlens.runtime import ensure_checkpoint_dir, run_folder
 from trendlens.sources.tables import table_path
 
@@ -117,14 +118,15 @@ def scan_versions(versions: DataFrame, ledger: str | None = None, rules: tuple[R
                     F.coalesce("found", F.array().cast(found.schema["found"].dataType)).alias("found")))
 
 
-def redact(docs: DataFrame, placeholder: str = "[secret]", id_col: str = "doc_id", text_col: str = "text",
+def redact(docs: DataFrame, placeholder: str = "[secret]", text_col: str = "text",
            length_col: str | None = "n_chars", **options) -> DataFrame:
     """``docs`` with each secret, overlapping ones as one, replaced; ``length_col`` follows where a text changed.
 
-    Ids must be distinct; a row with a null id is left as it is.
+    Every row is treated by itself, so ids may repeat or be null.
     """
-    found = scan_versions(docs, id_col=id_col, text_col=text_col, **options).where(F.size("found") > 0)
-    spans = found.select(F.col(id_col).alias("_id"), F.posexplode("found").alias("place", "span"))
+    keyed = with_row_keys(docs)
+    found = scan_versions(keyed, id_col=ROW_KEY, text_col=text_col, **options).where(F.size("found") > 0)
+    spans = found.select(F.col(ROW_KEY).alias("_id"), F.posexplode("found").alias("place", "span"))
     before = Window.partitionBy("_id").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     # The text from the end of all earlier spans up to this one is kept, if there is any or this is the first.
     kept = (spans.withColumn("from", F.coalesce(F.max("span.end").over(before), F.lit(0)))
@@ -137,7 +139,7 @@ def redact(docs: DataFrame, placeholder: str = "[secret]", id_col: str = "doc_id
     rest = F.substring(text, (F.col("_end") + 1).cast("int"), F.lit(2**31 - 1))
     changed = F.when(F.col("_end").isNotNull(), F.concat(
         F.array_join(parts, placeholder), F.lit(placeholder), rest)).otherwise(text)
-    joined = docs.join(kept, F.col(id_col) == F.col("_id"), "left").withColumn(text_col, changed)
+    joined = keyed.join(kept, F.col(ROW_KEY) == F.col("_id"), "left").withColumn(text_col, changed)
     if length_col in docs.columns:
         joined = joined.withColumn(length_col, F.when(F.col("_end").isNotNull(), F.length(text_col).cast(
             docs.schema[length_col].dataType)).otherwise(F.col(length_col)))
