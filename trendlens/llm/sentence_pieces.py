@@ -14,7 +14,7 @@ through the text from the left:
 
 Inside a piece, space marks come first, and letters never stand next to other
 signs. So no join crosses the places where a text changes between these, and it is
-cut there. Short cuttings are remembered with their ids.
+cut there. Short cuttings, and the words that they form, are remembered with their ids.
 
 Results equal those of the ``sentencepiece`` library for models that leave texts
 as they are (no character map, a space mark put before the text, unknown signs as
@@ -26,8 +26,8 @@ from __future__ import annotations
 
 import codecs
 import os
+import re
 from array import array
-from collections.abc import Callable, Iterable
 
 import ahocorasick
 import numpy as np
@@ -43,11 +43,13 @@ MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 #: Runs of letters or of other signs, with the space marks before them.
 CUTTINGS = regex.compile(rf"{SPACE}*(?:\p{{L}}+|[^\p{{L}}{SPACE}]+)|{SPACE}+")
+#: Words with the space marks before them, which may hold several cuttings.
+WORDS = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 #: Texts are cut into pieces of about so many characters at a time.
 PIECE = 1 << 16
 NONE = float("-inf")
-#: Cuttings of up to so many characters are remembered, so many of them twice over; likewise checked pairs.
-SHORT, REMEMBERED, PAIRS = 24, 200_000, 500_000
+#: Words and cuttings of up to so many characters are remembered, so many of them twice over; so are checked pairs.
+SHORT, REMEMBERED, PAIRS = 24, 250_000, 500_000
 
 
 def _marks(error: UnicodeDecodeError) -> tuple[str, int]:
@@ -80,7 +82,7 @@ class PieceEncoder:
     def _start(self) -> None:
         self.automaton = ahocorasick.Automaton()
         for piece in self.shorter:
-            self.automaton.add_word(piece, len(piece))
+            self.automaton.add_word(piece, (len(piece) - 1, piece))
         self.automaton.make_automaton()
         self.pairs: dict[tuple[str, str], bool] = {}
         self.recent: dict[str, bytes] = {}
@@ -107,76 +109,84 @@ class PieceEncoder:
                 waiting[k] = score(parts[k] + parts[k + 1], NONE)
         return parts
 
-    def _fits(self, left: str, right: str) -> bool:
-        known = self.pairs.get((left, right))
-        if known is None:
-            if len(self.pairs) >= PAIRS:
-                self.pairs.clear()
-            known = self.pairs[left, right] = self.joined(left + right) == [left, right]
+    def _fits(self, pair: tuple[str, str]) -> bool:
+        """Whether joining the characters of two pieces anew gives the same two."""
+        if len(self.pairs) >= PAIRS:
+            self.pairs.clear()
+        known = self.pairs[pair] = self.joined("".join(pair)) == [*pair]
         return known
 
     def split(self, text: str) -> list[str]:
         """The pieces of a text whose signs are all known, by backtracking."""
-        longest = [0] * len(text)
-        for last, length in self.automaton.iter(text):
-            longest[last - length + 1] = length  # the automaton passes the longest from each place last
-        shorter, fits = self.shorter, self._fits
-        open_ends = bytearray(b"\xff") * (len(text) // 8 + 1)
+        longest = [""] * len(text)
+        for last, (before, piece) in self.automaton.iter(text):
+            longest[last - before] = piece  # the automaton passes the longest from each place last
+        shorter, fits, checked = self.shorter, self._fits, self.pairs.get
+        dead_ends = None  # a bit for each place, once there are any
         found, last, place = [], "", 0
-        piece = text[:longest[0]]
+        piece = longest[0]
         while True:
-            end = place + len(piece)
-            if open_ends[end >> 3] >> (end & 7) & 1 and (not last or fits(last, piece)):
-                found.append(piece)
-                if end == len(text):
-                    return found
-                last, place = piece, end
-                piece = text[end:end + longest[end]]
-                continue
+            pair = last, piece
+            if not last or (fits(pair) if (known := checked(pair)) is None else known):
+                end = place + len(piece)
+                if dead_ends is None or not dead_ends[end >> 3] >> (end & 7) & 1:
+                    found.append(piece)
+                    if end == len(text):
+                        return found
+                    last, place, piece = piece, end, longest[end]
+                    continue
             piece = shorter[piece]
             while not piece:
-                open_ends[place >> 3] &= ~(1 << (place & 7))
+                dead_ends = dead_ends or bytearray(len(text) // 8 + 1)
+                dead_ends[place >> 3] |= 1 << (place & 7)
                 taken = found.pop()
                 place -= len(taken)
                 piece, last = shorter[taken], found[-1] if found else ""
 
     def _cutting(self, text: str) -> bytes:
         """Packed ids of a cutting; unknown signs become the ids of their bytes."""
-        packed = self.older.get(text)
+        if self.signs.issuperset(text):
+            return array("i", [self.ids[piece] for piece in self.split(text)]).tobytes()
+        ids, start = array("i"), 0
+        for k in [*(k for k, sign in enumerate(text) if sign not in self.signs), len(text)]:
+            if k > start:
+                ids.extend(map(self.ids.__getitem__, self.split(text[start:k])))
+            ids.extend(self.byte_ids[b] for b in text[k:k + 1].encode())
+            start = k + 1
+        return ids.tobytes()
+
+    def _word(self, word: str) -> bytes:
+        """Packed ids of a text that starts with space marks, cutting by cutting, unless they are still remembered."""
+        packed = self.recent.get(word) or self.older.get(word)
         if packed is None:
-            ids, start = array("i"), 0
-            unknown = [] if self.signs.issuperset(text) else [k for k, sign in enumerate(text) if sign not in self.signs]
-            for k in [*unknown, len(text)]:
-                if k > start:
-                    ids.extend(map(self.ids.__getitem__, self.split(text[start:k])))
-                ids.extend(self.byte_ids[b] for b in text[k:k + 1].encode())
-                start = k + 1
-            packed = ids.tobytes()
-        if len(text) <= SHORT:
+            parts = [word] if word[1:].isalpha() else CUTTINGS.findall(word)
+            packed = self._cutting(word) if len(parts) < 2 else b"".join(map(self._word, parts))
+        if len(word) <= SHORT:
             if len(self.recent) >= REMEMBERED:
                 self.older, self.recent = self.recent, {}
-            self.recent[text] = packed
+            self.recent[word] = packed
         return packed
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of a text, with those that mark its begin and end."""
-        packed, start, known = [array("i", self.ends[:1]).tobytes()], 0, self.recent.get
+        packed, start = [array("i", self.ends[:1]).tobytes()], 0
         text = SPACE + text.replace(" ", SPACE) if text else ""
         while start < len(text):
             end = min(len(text), start + PIECE)
             while end < len(text) and not (text[end] == SPACE != text[end - 1]):
                 end = text.find(SPACE, end + (text[end] == SPACE))
                 end = len(text) if end < 0 else end
-            packed.append(b"".join([known(part) or self._cutting(part) for part in CUTTINGS.findall(text, start, end)]))
-            known, start = self.recent.get, end
+            words = WORDS.findall(text, start, end)
+            found = [*map(self.recent.get, words)]
+            packed.append(b"".join([ids or self._word(word) for ids, word in zip(found, words)]))
+            start = end
         packed.append(array("i", self.ends[1:]).tobytes())
         return np.frombuffer(b"".join(packed), np.int32)
 
-    def decode(self, ids: Iterable[int]) -> bytes:
+    def decode(self, ids: list[int]) -> bytes:
         """The text in UTF-8, without the space put before it; each byte that belongs to no character becomes U+FFFD."""
-        ids = [i for i in ids if i not in self.ends]
         text = b"".join(map(self.bytes_of.__getitem__, ids))
-        if ids and ids[0] in self.marked:
+        if next((i for i in ids if i not in self.ends), None) in self.marked:
             text = text[1:]
         return text.decode("utf-8", "each-byte").encode()
 
