@@ -32,6 +32,19 @@ def import_files(spark: SparkSession, trend_csv: str, term_groups_csv: str, boun
     return folder
 
 
+def load_checked_csv(spark: SparkSession, trend_csv: str, target: str | None = None) -> DataFrame:
+    """Load a delivered trend CSV that may hold malformed lines, which go to a table of their own with their text.
+
+    The files are parsed once. Rejected lines lie in ``<target>/lines/part=rejected``, the loaded rows in
+    ``<target>/lines/part=loaded``; both are returned together, ``rejected_line`` telling them apart.
+    """
+    lines = posixpath.join(target or run_folder(spark, "checked-csv"), "lines")
+    checked = csv_files.read_checked_csv(spark, trend_csv)
+    part = F.when(F.col("rejected_line").isNull(), "loaded").otherwise("rejected")
+    checked.withColumn("part", part).write.mode("overwrite").partitionBy("part").parquet(lines)
+    return spark.read.schema(checked.schema).parquet(lines).select(*checked.columns)
+
+
 def panels_from_files(spark: SparkSession, trend_csv: str, term_groups_csv: str, boundaries: str, aliases: DataFrame,
                       countries: DataFrame, target: str | None = None) -> DataFrame:
     """The drill-down panel of every boundary region, from delivered files; also writes the cleaned rows as CSV."""
