@@ -42,6 +42,12 @@ def refresh_rank_changes(spark: SparkSession, folder: str) -> DataFrame:
     return changed.select(*key, "term", "first_refresh", "newest_refresh", "first_rank", "newest_rank")
 
 
+def ranking_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each region's weekly ranking, so that a report can be repeated as of any date."""
+    return refresh.ranking_versions(refresh.with_parsed_dates(common.trends(spark, folder))).select(
+        *refresh.SNAPSHOT_KEY, "rank", "term", "valid_from", "valid_to")
+
+
 def new_terms_by_week(spark: SparkSession, folder: str) -> DataFrame:
     """Per country and week, how many translated terms reach the top ranks for the first time.
 
@@ -187,3 +193,19 @@ JOIN (SELECT DISTINCT country_name, region_name_final, translate FROM remapped W
   ON a.country_name = b.country_name AND a.translate = b.translate AND a.region_name_final < b.region_name_final
 GROUP BY ALL
 """
+
+RANKING_HISTORY_SQL = "WITH " + common.CLEANED_ROWS_CTE + """
+, entries AS (
+    SELECT DISTINCT country_code, region_name, week, refresh_date, rank, term FROM cleaned_base
+    WHERE country_code IS NOT NULL AND region_name IS NOT NULL AND week IS NOT NULL AND refresh_date IS NOT NULL
+), refreshes AS (
+    SELECT country_code, region_name, week, refresh_date, row_number() OVER w AS n, lead(refresh_date) OVER w AS next
+    FROM (SELECT DISTINCT country_code, region_name, week, refresh_date FROM entries)
+    WINDOW w AS (PARTITION BY country_code, region_name, week ORDER BY refresh_date)
+), series AS (
+    SELECT *, n - row_number() OVER (PARTITION BY country_code, region_name, week, rank, term ORDER BY n) AS series
+    FROM entries JOIN refreshes USING (country_code, region_name, week, refresh_date)
+)
+SELECT country_code, region_name, week, rank, term, min(refresh_date) AS valid_from, arg_max_null(next, n) AS valid_to
+FROM series GROUP BY country_code, region_name, week, rank, term, series
+"""
