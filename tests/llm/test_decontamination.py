@@ -60,7 +60,7 @@ def test_matches_brute_force(spark):
     assert {r["item_id"] for r in rows if r["doc_id"] is None} == {3}
     clean = decontamination.without_benchmark_passages(frame, benchmark)
     assert clean.columns == frame.columns
-    assert {r["doc_id"] for r in clean.collect()} == {*range(len(docs)), 900, None} - {d for d, _ in want}
+    assert {r["doc_id"] for r in clean.collect()} == {*range(len(docs)), 900} - {d for d, _ in want}
 
 
 def test_blocks_of_the_benchmark_and_empty_tables(spark, monkeypatch):

@@ -60,6 +60,15 @@ def test_groups_match_brute_force(spark):
     assert {r["doc_id"] for r in kept.collect()} == set(brute_groups(codes).values())
 
 
+def test_links_run_through_documents_without_an_id(spark, monkeypatch):
+    # Fingerprints of one letter each: the second lies two bits from both others, which lie four apart.
+    codes = {"a": 0b0011, "b": 0b0000, "c": 0b1100}
+    monkeypatch.setattr(near_duplicates, "with_fingerprints", lambda docs, *_: docs.selectExpr("doc_id id", "fingerprint code"))
+    frame = spark.createDataFrame([(1, codes["a"]), (None, codes["b"]), (2, codes["c"])], "doc_id long, fingerprint long")
+    rows = near_duplicates.near_duplicate_groups(frame).collect()
+    assert {(r["doc_id"], r["component_id"]) for r in rows} == {(1, 1), (None, 1), (2, 1)}
+
+
 def test_null_ids_and_empty_table(spark):
     frame = spark.createDataFrame([(None, "a b c d", 0, ""), (5, "a b c d", 0, ""), (None, "lone text", 0, "")], SCHEMA)
     rows = {(r["doc_id"], r["component_id"]) for r in near_duplicates.near_duplicate_groups(frame).collect()}

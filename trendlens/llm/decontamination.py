@@ -26,11 +26,9 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from trendlens.llm.row_keys import ROW_KEY, with_row_keys
 from trendlens.llm.word_hashes import shingle_hashes, word_hashes
-from trendlens.runtime import ensure_checkpoint_dir
 from trendlens.sources.tables import table_path
 
 SHINGLE_WORDS = 5
@@ -184,12 +182,25 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
             .select(F.col("id").alias(id_col), F.col("item").alias(item_col), "best.*"))
 
 
-def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", **options) -> DataFrame:
-    """``docs`` without the rows that hold a benchmark item, whatever their ids."""
-    ensure_checkpoint_dir(docs.sparkSession)
-    keyed = with_row_keys(docs)
-    found = benchmark_passages(keyed, benchmark, ROW_KEY, text_col, **options).select(ROW_KEY).distinct()
-    return keyed.join(found.checkpoint(eager=True), ROW_KEY, "left_anti").select(*docs.columns)
+def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id",
+                               item_text_col: str = "text", similarity: float = 0.8) -> DataFrame:
+    """``docs`` without the rows that hold a benchmark item, whatever their ids.
+
+    Every row is judged by its text alone, where it lies, so nothing is shuffled and the documents are read once.
+    """
+    def clean(items: list[tuple[int, str]]) -> Column:
+        index = docs.sparkSession.sparkContext.broadcast(BenchmarkIndex(items, similarity))
+
+        @F.arrow_udf("boolean")
+        def found_none(texts: pa.Array) -> pa.Array:
+            return pa.array([not index.value.matches(text.as_py() or b"") for text in texts], pa.bool_())
+
+        return found_none(F.lower(text_col).cast("binary"))
+
+    lowered = benchmark.withColumn(item_text_col, F.lower(item_text_col))
+    for items in _item_blocks(lowered, item_col, item_text_col):
+        docs = docs.where(clean(items))
+    return docs
 
 
 def document_leaks(spark: SparkSession, folder: str) -> DataFrame:

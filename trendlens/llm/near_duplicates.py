@@ -25,13 +25,12 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from trendlens.llm.gray_index import GrayIndex, spanning_links
-from trendlens.llm.row_keys import ROW_KEY, with_row_keys
+from trendlens.llm.row_keys import with_places
 from trendlens.operators.components import component_labels
-from trendlens.runtime import ensure_checkpoint_dir, run_folder
-from trendlens.sources.sinks import replace_table
+from trendlens.runtime import ensure_checkpoint_dir
 from trendlens.sources.tables import table_path
 
 SEED = 42
@@ -62,18 +61,19 @@ def simhash(text: bytes | None, shingle_words: int = 3) -> int:
 
 
 def with_fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                      shingle_words: int = 3, name_col: str | None = None) -> DataFrame:
-    """(id, fingerprint as a signed 64-bit number, name) of every row; the name is a second number, if asked for."""
+                      shingle_words: int = 3, place: Column | None = None) -> DataFrame:
+    """(id, fingerprint as a signed 64-bit number) of every row, and its ``place`` if given."""
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             codes = np.fromiter((simhash(t.as_py(), shingle_words) for t in batch.column(1)), np.uint64, len(batch))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(codes.view(np.int64)), batch.column(2)],
-                                                 ["id", "code", "name"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(codes.view(np.int64)), *batch.columns[2:]],
+                                             ["id", "code", *names])
 
-    name = F.col(name_col) if name_col else F.lit(None)
+    names = ["place"] if place is not None else []
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"),
-                        name.cast("long").alias("name"))
-    return texts.mapInArrow(hashed, "id long, code long, name long")
+                        *([place.alias("place")] if names else []))
+    kinds = [f"{name} {texts.schema[name].dataType.simpleString()}" for name in names]
+    return texts.mapInArrow(hashed, ", ".join(["id long, code long", *kinds]))
 
 
 def _gray_rank(code) -> F.Column:
@@ -155,15 +155,24 @@ def fingerprint_links(codes: DataFrame, radius: int = 2) -> DataFrame:
     return ordered.mapInArrow(_search_groups(radius), "a long, b long")
 
 
+def _grouped(codes: DataFrame, radius: int) -> DataFrame:
+    """``codes`` (code and more) with ``group``, one of the codes of its group.
+
+    Fingerprints are linked by themselves, whatever the ids of their documents, so no link is lost.
+    """
+    links = fingerprint_links(codes.select(F.col("code").alias("id"), "code"), radius)
+    return (codes.join(component_labels(links).withColumnRenamed("node", "code"), "code", "left")
+            .withColumn("group", F.coalesce("label", "code")).drop("label"))
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           shingle_words: int = 3, radius: int = 2) -> DataFrame:
     """One row per document: ``id_col``, fingerprint (16 hex digits) and component_id."""
     ensure_checkpoint_dir(docs.sparkSession)
     hashed = with_fingerprints(docs, id_col, text_col, shingle_words).checkpoint(eager=True)
-    codes = hashed.groupBy("code").agg(F.min("id").alias("id"))
-    links = fingerprint_links(codes.where(F.col("id").isNotNull()), radius)
-    labels = component_labels(links).withColumnRenamed("node", "id")
-    named = codes.join(labels, "id", "left").select("code", F.coalesce("label", "id").alias("component_id"))
+    grouped = _grouped(hashed.groupBy("code").agg(F.min("id").alias("id")).checkpoint(eager=True), radius)
+    names = grouped.groupBy("group").agg(F.min("id").alias("component_id"))
+    named = grouped.join(names, "group").select("code", "component_id")
     return hashed.join(named, "code").select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"), "component_id")
 
@@ -172,16 +181,14 @@ def first_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                         shingle_words: int = 3, radius: int = 2) -> DataFrame:
     """One row of each group of near-duplicates in ``docs``: one with the smallest id, or any if all ids are null."""
     ensure_checkpoint_dir(docs.sparkSession)
-    keyed = with_row_keys(docs)
-    hashed = with_fingerprints(keyed, ROW_KEY, text_col, shingle_words, id_col)
-    first = F.min(F.struct(F.col("name").isNull().alias("unnamed"), "name", "id"))
-    codes = hashed.groupBy("code").agg(F.min("id").alias("id"), first.alias("first")).checkpoint(eager=True)
-    labels = component_labels(fingerprint_links(codes.select("id", "code"), radius)).withColumnRenamed("node", "id")
-    kept = (codes.join(labels, "id", "left").groupBy(F.coalesce("label", "id").alias("component"))
-            .agg(F.min("first").alias("first")).select(F.col("first.id").alias(ROW_KEY)))
-    # Written, so that Spark knows their size before it plans the join with the texts.
-    kept = replace_table(kept, run_folder(docs.sparkSession, "kept-rows"))
-    return keyed.join(kept, ROW_KEY, "left_semi").select(*docs.columns)
+    rows, place = with_places(docs)
+    hashed = with_fingerprints(rows, id_col, text_col, shingle_words, place).checkpoint(eager=True)
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "place"))
+    codes = hashed.groupBy("code").agg(first.alias("first")).checkpoint(eager=True)
+    kept = _grouped(codes, radius).groupBy("group").agg(F.min("first").alias("first")).select("first.place")
+    dropped = hashed.select("place").join(kept, "place", "left_anti")
+    # The rows to drop grow with the documents, so they are never sent to every task.
+    return rows.join(dropped.hint("merge"), place == dropped["place"], "left_anti").select(*docs.columns)
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

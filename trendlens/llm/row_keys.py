@@ -1,15 +1,26 @@
-"""A key of its own for every row, so that rows with repeated or missing ids can be told apart."""
+"""The place of every row in its file, which tells rows with repeated or missing ids apart."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, functions as F
 
 from trendlens.runtime import run_folder
 from trendlens.sources.sinks import replace_table
 
-ROW_KEY = "_row_key"
 
+def with_places(rows: DataFrame) -> tuple[DataFrame, Column]:
+    """``rows`` and an expression for each one's place, a struct of two numbers.
 
-def with_row_keys(rows: DataFrame) -> DataFrame:
-    """``rows`` with ROW_KEY, a unique number; written, so that a task that runs again finds the same keys."""
-    return replace_table(rows.withColumn(ROW_KEY, F.monotonically_increasing_id()), run_folder(rows.sparkSession, "keyed-rows"))
+    Rows just read from Parquet files have their places there. Others are written first, so that a task that runs again
+    finds the same places.
+    """
+    def place(frame: DataFrame) -> Column:
+        file = frame.metadataColumn("_metadata")
+        return F.struct(F.xxhash64(file["file_path"]).alias("file"), file["row_index"].alias("row"))
+
+    try:
+        rows.select(place(rows))
+    except AnalysisException:
+        rows = replace_table(rows, run_folder(rows.sparkSession, "rows"))
+    return rows, place(rows)

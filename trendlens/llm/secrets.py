@@ -19,11 +19,13 @@ part is too short. Positions count characters, ends exclusive.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from trendlens.llm.row_keys import ROW_KEY, with_row_keys
+from trendlens.llm.row_keys import with_places
 from trendlens.runtime import ensure_checkpoint_dir, run_folder
 from trendlens.sources.tables import table_path
 
@@ -118,32 +120,38 @@ def scan_versions(versions: DataFrame, ledger: str | None = None, rules: tuple[R
                     F.coalesce("found", F.array().cast(found.schema["found"].dataType)).alias("found")))
 
 
-def redact(docs: DataFrame, placeholder: str = "[secret]", text_col: str = "text",
-           length_col: str | None = "n_chars", **options) -> DataFrame:
+def redact(docs: DataFrame, placeholder: str = "[secret]", text_col: str = "text", length_col: str | None = "n_chars",
+           ledger: str | None = None, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """``docs`` with each secret, overlapping ones as one, replaced; ``length_col`` follows where a text changed.
 
-    Every row is treated by itself, so ids may repeat or be null.
+    Findings are joined by content, so ids may repeat or be null, and only to texts that match a rule, so the others
+    stay where they are.
     """
-    keyed = with_row_keys(docs)
-    found = scan_versions(keyed, id_col=ROW_KEY, text_col=text_col, **options).where(F.size("found") > 0)
-    spans = found.select(F.col(ROW_KEY).alias("_id"), F.posexplode("found").alias("place", "span"))
-    before = Window.partitionBy("_id").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    rows, place = with_places(docs)
+    versions = rows.select(place.alias("place"), text_col)
+    found = scan_versions(versions, ledger, rules, "place", text_col).where(F.size("found") > 0).dropDuplicates(["blob"])
+    spans = found.select("blob", F.posexplode("found").alias("place", "span"))
+    before = Window.partitionBy("blob").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     # The text from the end of all earlier spans up to this one is kept, if there is any or this is the first.
     kept = (spans.withColumn("from", F.coalesce(F.max("span.end").over(before), F.lit(0)))
-            .groupBy("_id").agg(
+            .groupBy("blob").agg(
                 F.array_sort(F.collect_list(F.when((F.col("span.start") > F.col("from")) | (F.col("place") == 0), F.struct(
-                    "from", (F.col("span.start") - F.col("from")).alias("size"))))).alias("_kept"),
-                F.max("span.end").alias("_end")))
-    text = F.col(text_col)
-    parts = F.transform("_kept", lambda part: F.substring(text, (part["from"] + 1).cast("int"), part["size"].cast("int")))
-    rest = F.substring(text, (F.col("_end") + 1).cast("int"), F.lit(2**31 - 1))
-    changed = F.when(F.col("_end").isNotNull(), F.concat(
-        F.array_join(parts, placeholder), F.lit(placeholder), rest)).otherwise(text)
-    joined = keyed.join(kept, F.col(ROW_KEY) == F.col("_id"), "left").withColumn(text_col, changed)
+                    "from", (F.col("span.start") - F.col("from")).alias("size"))))).alias("kept"),
+                F.max("span.end").alias("end")))
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    suspect = reduce(or_, [text.rlike(rule.pattern) for rule in rules])
+    joined = (rows.where(suspect).select(F.struct(*docs.columns).alias("row"), F.sha2(text.cast("binary"), 256).alias("blob"))
+              .join(kept, "blob", "left"))
+    text = F.col("row")[text_col]
+    parts = F.transform("kept", lambda part: F.substring(text, (part["from"] + 1).cast("int"), part["size"].cast("int")))
+    rest = F.substring(text, (F.col("end") + 1).cast("int"), F.lit(2**31 - 1))
+    changed = F.when(F.col("end").isNotNull(), F.concat(F.array_join(parts, placeholder), F.lit(placeholder), rest)).otherwise(text)
+    columns = {text_col: changed}
     if length_col in docs.columns:
-        joined = joined.withColumn(length_col, F.when(F.col("_end").isNotNull(), F.length(text_col).cast(
-            docs.schema[length_col].dataType)).otherwise(F.col(length_col)))
-    return joined.select(*docs.columns)
+        columns[length_col] = F.when(F.col("end").isNotNull(), F.length(changed).cast(docs.schema[length_col].dataType)).otherwise(
+            F.col("row")[length_col])
+    redacted = joined.select(*[columns.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
+    return rows.where(~suspect).select(*docs.columns).unionByName(redacted)
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
