@@ -8,7 +8,11 @@ from difflib import SequenceMatcher
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from conftest import duck_views, odd_folder, scale_folder
+from trendlens.functions.similarity import letter_counts, most_ratio
+from trendlens.operators import matching
 from trendlens.plans import boundary_jobs, common
 
 FOLDERS = ["sf0.001"] + (["odd"] if odd_folder() else [])
@@ -191,3 +195,48 @@ def test_region_match_keys(spark, world):
     expected |= {("boundary", n, key(n)) for feats in files.values() for _, n in feats}
     got = {tuple(r) for r in boundary_jobs.region_match_keys(spark, folder).collect()}
     assert got == expected
+
+
+def test_region_crosswalk(spark, world):
+    folder, _, countries, _, _ = world
+    duck = duck_views(folder)
+    files = {}
+    for file_name, _, name, variants, iso in duck.sql("""
+            SELECT DISTINCT ON (feature_pos) file_name, feature_pos, properties.NAME_1, properties.VARNAME_1, properties.ISO_1
+            FROM boundary_features ORDER BY feature_pos""").fetchall():
+        known = [None if text in (None, "NA") else text for text in (name, variants, iso)]
+        keys = [key(v) for v in known[1].split("|")] if known[1] else []
+        files.setdefault(file_name[7:10], []).append((name, key(known[0]), keys, known[2]))
+    cleaned = dict(duck.sql("WITH " + common.CLEANED_ROWS_CTE + " SELECT region_name, region_name_cleaned FROM cleaned").fetchall())
+    expected = set()
+    for country, code, region in duck.sql("SELECT DISTINCT country_name, region_code, region_name FROM trend_rows").fetchall():
+        features = [(position, *f) for position, f in enumerate(files.get(countries.get(country), []), 1)]
+        if not features:
+            continue
+        own = key(cleaned[region])
+        found = [("code", f) for f in features if code and f[4] == code]
+        found = found or [("name", f) for f in features if own and f[2] == own]
+        found = found or [("variant", f) for f in features if own and own in f[3]]
+        found = found or [("fuzzy", f) for f in sorted(features, key=lambda f: (-ratio(own, f[2]), f[0]))
+                          if own and f[2] and ratio(own, f[2]) >= 0.8]
+        kind, feature = found[0] if found else ("none", (None, None))
+        expected.add((country, code, region, kind, feature[0], feature[1]))
+    rows = [tuple(r) for r in boundary_jobs.region_crosswalk(spark, folder).collect()]
+    assert len(rows) == len(set(rows)) and set(rows) == expected
+    assert {"code", "none"} < {r[3] for r in rows}
+
+
+def test_letter_counts_spare_most_comparisons_and_lose_none(spark, world):
+    folder, files, countries, cleaned, _ = world
+    regions = {(country, key(name)) for country, name in cleaned if key(name)}
+    features = {(country, key(name)) for country, iso3 in countries.items() for _, name in files.get(iso3, []) if key(name)}
+    left, right = (spark.createDataFrame(sorted(rows), "country_name string, key string") for rows in (regions, features))
+    pairs = [(c, a, b) for c, a in regions for d, b in features if c == d]
+    found = {(r["country_name"], r["left"], r["right"]): r["score"] for r in matching.similar_keys(left, right).collect()}
+    assert found == {(c, a, b): ratio(a, b) for c, a, b in pairs if ratio(a, b) >= 0.8}
+
+    bound = most_ratio(F.col("a"), F.col("b"), letter_counts(F.col("a")), letter_counts(F.col("b")))
+    most = spark.createDataFrame(pairs, "c string, a string, b string").select("a", "b", bound.alias("most")).collect()
+    assert all(r["most"] >= ratio(r["a"], r["b"]) for r in most)
+    unlike = [r for r in most if ratio(r["a"], r["b"]) < 0.8]
+    assert sum(r["most"] >= 0.8 for r in unlike) < len(unlike) / 5

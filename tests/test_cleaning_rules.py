@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from trendlens.functions.dates import strict_date
 from trendlens.functions.keys import match_key
-from trendlens.functions.similarity import best_candidate_for_key, best_choice_for_name, ratio, round_score
+from trendlens.functions.similarity import best_choice_for_name, ratio, round_score
+from trendlens.operators.matching import resolve_regions
 from trendlens.operators.cleaning import clean_region_names, clean_trends, with_term_groups
 from trendlens.schemas import TREND_ROWS
 
@@ -112,8 +113,11 @@ def test_best_match_ties(spark):
     df = spark.createDataFrame([("abcde", ["abcdy", "abcdx"])], "n string, c array<string>")
     by_name = df.select(best_choice_for_name("n", "c").alias("m")).first().m
     assert (by_name.choice, by_name.score) == ("abcdx", pytest.approx(0.8))
-    by_key = df.select(best_candidate_for_key("n", F.array(F.lit("abcdx"), F.lit("abcdy"))).alias("m")).first().m
-    assert by_key.choice == "abcdy"
+    names = spark.createDataFrame([("EST", 1, "Abcde", "abcde")], "iso3 string, position int, name_1 string, match_key string")
+    countries = spark.createDataFrame([("Estonia", "EST")], "country_name string, iso3 string")
+    keys = spark.createDataFrame([("Estonia", "abcdx"), ("Estonia", "abcdy")], "country_name string, data_key string")
+    by_key = resolve_regions(names, None, countries, keys=keys).first()
+    assert (by_key.match_kind, by_key.data_key, by_key.score) == ("fuzzy", "abcdy", pytest.approx(0.8))
 
 
 def test_round_score_uses_exact_value(spark):

@@ -6,16 +6,20 @@ the same on the pieces to its left and right; 1.0 when both are empty. It is
 not symmetric. Python's ``difflib`` computes exactly this when its junk
 heuristic is off, so the UDFs call it on each candidate list.
 
-The UDFs take one name and an array of choices, a bounded part of those of its
-country, so no pair rows are ever materialised.
+To find a name's best match, however poor, a UDF takes the name and an array of
+choices, a bounded part of those of its country. Where only matches from a cutoff on
+count, :func:`most_ratio` first drops the pairs that can't reach it, inside Spark.
 """
 
 from difflib import SequenceMatcher
 
 import pandas as pd
-from pyspark.sql import types as T
+from pyspark.sql import Column, functions as F, types as T
 from pyspark.sql.functions import pandas_udf
 
+# Match keys hold only these signs.
+KEY_SIGNS = "abcdefghijklmnopqrstuvwxyz0123456789_"
+
 MATCH_TYPE = T.StructType([
     T.StructField("choice", T.StringType()),
     T.StructField("score", T.DoubleType()),
@@ -26,8 +30,8 @@ def ratio(a: str, b: str) -> float:
     return SequenceMatcher(None, a, b, autojunk=False).ratio()
 
 
-def _best_match_udf(prefer_largest: bool, name_is_a: bool):
-    """A vectorised UDF picking, per row, the best choice of an array for a name.
+def _best_match_udf():
+    """A vectorised UDF picking, per row, the best choice of an array for a name; ties go to the smallest choice.
 
     Everything it calls is defined inside, so executors need only the
     standard library and pandas, not this package.
@@ -42,14 +46,12 @@ def _best_match_udf(prefer_largest: bool, name_is_a: bool):
                 for choice in options:
                     if choice is None:
                         continue
-                    match = Matcher(None, *((name, choice) if name_is_a else (choice, name)), autojunk=False)
+                    match = Matcher(None, name, choice, autojunk=False)
                     # Both are upper bounds of the ratio; a choice that could still tie is compared.
                     if match.real_quick_ratio() < best_score or match.quick_ratio() < best_score:
                         continue
                     sc = match.ratio()
-                    if best_choice is None or sc > best_score or (
-                            sc == best_score and (choice > best_choice if prefer_largest
-                                                  else choice < best_choice)):
+                    if best_choice is None or sc > best_score or (sc == best_score and choice < best_choice):
                         best_choice, best_score = choice, sc
             out_choice.append(best_choice)
             out_score.append(best_score if best_choice is not None else None)
@@ -59,11 +61,33 @@ def _best_match_udf(prefer_largest: bool, name_is_a: bool):
     return pandas_udf(best_of, MATCH_TYPE).asNondeterministic()
 
 
-# Best choice b for name a by ratio(a=name, b=choice); ties to the smallest choice.
-best_choice_for_name = _best_match_udf(prefer_largest=False, name_is_a=True)
+# Best choice b for name a by ratio(a=name, b=choice).
+best_choice_for_name = _best_match_udf()
+
+
+def _pair_ratio(a: pd.Series, b: pd.Series) -> pd.Series:
+    """ratio(a, b) of each row."""
+    from difflib import SequenceMatcher as Matcher
+
+    return pd.Series([Matcher(None, x, y, autojunk=False).ratio() for x, y in zip(a, b)], dtype="float64")
+
+
+# Marked as not repeatable, so that a filter on the score doesn't run it twice.
+pair_ratio = pandas_udf(_pair_ratio, T.DoubleType()).asNondeterministic()
+
+
+def most_ratio(a: Column, b: Column, letters_a: Column, letters_b: Column) -> Column:
+    """An upper bound of ratio(a, b) from how often each letter occurs, as :func:`letter_counts` gives it.
+
+    The two texts can share no more than each letter's smaller count, whatever the order.
+    """
+    shared = F.aggregate(F.zip_with(letters_a, letters_b, lambda m, n: F.least(m, n)), F.lit(0), lambda total, n: total + n)
+    return 2.0 * shared / F.greatest(F.length(a) + F.length(b), F.lit(1))
+
 
-# Best candidate c for key k by ratio(a=candidate, b=key); ties to the largest candidate.
-best_candidate_for_key = _best_match_udf(prefer_largest=True, name_is_a=False)
+def letter_counts(key: Column) -> Column:
+    """Occurrences of each sign that a match key can hold."""
+    return F.array(*[F.length(key) - F.length(F.replace(key, F.lit(sign), F.lit(""))) for sign in KEY_SIGNS])
 
 
 @pandas_udf(T.DoubleType())

@@ -8,11 +8,11 @@ Two directions, as the cleaning audit and the drill-down use them:
 * resolution per boundary feature: an exact match-key hit in the country's
   data, else the best fuzzy data key scoring at least 0.8, else all regions.
 
-Work happens on distinct names only. A country's choices (its boundary
-names, or its distinct data keys) are dealt into arrays of about
-``CHOICES_PER_PART``. A vectorised UDF finds a name's best choice in each, and
-the best of these wins, so no row per (name, choice) pair is ever produced and
-no array grows with the data.
+Work happens on distinct names only. For best matches, however poor, a country's
+boundary names are dealt into arrays of about ``CHOICES_PER_PART``; a vectorised
+UDF finds a name's best choice in each, and the best of these wins. Where only
+likeness from a cutoff on counts, a count of letters drops most pairs before any
+comparison.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from trendlens.functions.keys import match_key, with_match_key
-from trendlens.functions.similarity import best_candidate_for_key, best_choice_for_name, round_score
+from trendlens.functions.similarity import best_choice_for_name, letter_counts, most_ratio, pair_ratio, round_score
 
 CHOICES_PER_PART = 500
 FILE_ISO3_PATTERN = r"^gadm41_(.*)_1\.json$"
@@ -99,6 +99,60 @@ def data_keys(rows: DataFrame) -> DataFrame:
     return with_match_key(regions, "region_name_final", "data_key")
 
 
+def similar_keys(left: DataFrame, right: DataFrame, cutoff: float = 0.8) -> DataFrame:
+    """(country_name, left, right, score): pairs of match keys of one country with ratio(left, right) of at least ``cutoff``.
+
+    Both tables hold (country_name, key). A comparison costs far more than counting letters, so only pairs whose letters
+    could reach the cutoff are compared, and no result is lost. The others leave the join at once.
+    """
+    def counted(keys: DataFrame, name: str) -> DataFrame:
+        distinct = keys.select("country_name", F.col("key").alias(name)).where(F.col(name) != "").distinct()
+        return distinct.withColumn(f"{name}_letters", letter_counts(F.col(name)))
+
+    likely = most_ratio(F.col("left"), F.col("right"), F.col("left_letters"), F.col("right_letters")) >= cutoff
+    pairs = counted(left, "left").join(counted(right, "right"), "country_name").where(likely)
+    return (pairs.select("country_name", "left", "right", pair_ratio("left", "right").alias("score"))
+            .where(F.col("score") >= cutoff))
+
+
+def region_crosswalk(regions: DataFrame, features: DataFrame, countries: DataFrame, cutoff: float = 0.8) -> DataFrame:
+    """Match delivered regions to boundary features by code, name, variant name or likeness, in this order.
+
+    ``regions`` holds distinct (country_name, region_code, region_name, region_name_cleaned); ``features`` are boundary
+    features. Only countries with a boundary file are returned. Among equal matches the first feature of the file counts;
+    by likeness, the most similar one. Missing values (null or the text NA) and empty keys match nothing.
+    """
+    names = boundary_names(features)
+    details = features.select("file_name", "feature_pos", *[
+        F.when(F.col(f"properties.{c}") != "NA", F.col(f"properties.{c}")).alias(c.lower()) for c in ("ISO_1", "VARNAME_1")])
+    known = (names.join(details, ["file_name", "feature_pos"]).join(countries_with_boundaries(names, countries), "iso3")
+             .select("country_name", "position", "name_1", "iso_1", "varname_1",
+                     F.when(F.col("name_1") != "NA", F.col("match_key")).alias("name_key")))
+    found = F.struct("position", "name_1")
+    variants = with_match_key(known.select("country_name", "position", "name_1", F.explode(F.split("varname_1", r"\|")).alias("variant")),
+                              "variant", "key")
+
+    def first(rows: DataFrame, key: str, kind: str) -> DataFrame:
+        return (rows.where(F.col(key) != "").groupBy(F.col("country_name").alias("_country"), F.col(key).alias("_key"))
+                .agg(F.min(found).alias(kind)))
+
+    keyed = (with_match_key(regions, "region_name_cleaned", "key")
+             .join(countries_with_boundaries(names, countries).select("country_name").distinct(), "country_name"))
+    by_name = first(known, "name_key", "name")
+    alike = (similar_keys(keyed, known.select("country_name", F.col("name_key").alias("key")), cutoff)
+             .join(by_name, (F.col("country_name") == F.col("_country")) & (F.col("right") == F.col("_key"))).drop("_country", "_key")
+             .groupBy(F.col("country_name").alias("_country"), F.col("left").alias("_key"))
+             .agg(F.min_by("name", F.struct(-F.col("score"), F.col("name.position"))).alias("fuzzy")))
+    kinds = {"code": ("region_code", first(known, "iso_1", "code")), "name": ("key", by_name),
+             "variant": ("key", first(variants, "key", "variant")), "fuzzy": ("key", alike)}
+    for column, matches in kinds.values():
+        keyed = keyed.join(matches, (F.col("country_name") == F.col("_country")) & (F.col(column) == F.col("_key")), "left").drop("_country", "_key")
+    kind = F.coalesce(*[F.when(F.col(k).isNotNull(), F.lit(k)) for k in kinds], F.lit("none"))
+    match = F.coalesce(*map(F.col, kinds))
+    return keyed.select("country_name", "region_code", "region_name", kind.alias("match_kind"), match["position"].alias("position"),
+                        match["name_1"].alias("name_1"))
+
+
 def resolve_regions(names: DataFrame, rows: DataFrame, countries: DataFrame,
                     cutoff: float = 0.8, keys: DataFrame | None = None) -> DataFrame:
     """Resolve every boundary feature of countries present in ``rows`` to data region keys.
@@ -118,10 +172,9 @@ def resolve_regions(names: DataFrame, rows: DataFrame, countries: DataFrame,
         "iso3", "position", "name_1", "country_name", F.lit("exact").alias("match_kind"),
         F.col("match_key").alias("data_key"), F.lit(1.0).alias("score"))
     others = feats.join(exact, ["country_name", "match_key"], "left_anti")
-    best = (others.select("country_name", "match_key").distinct().join(_choice_parts(keys, "data_key"), "country_name")
-            .withColumn("m", best_candidate_for_key(F.col("match_key"), F.col("choices")))
-            .groupBy("country_name", "match_key").agg(F.max(F.struct("m.score", "m.choice")).alias("m"))
-            .where(F.col("m.score") >= F.lit(cutoff)))
+    alike = similar_keys(keys.withColumnRenamed("data_key", "key"), others.withColumnRenamed("match_key", "key"), cutoff)
+    best = (alike.groupBy("country_name", F.col("right").alias("match_key"))
+            .agg(F.max(F.struct("score", F.col("left").alias("choice"))).alias("m")))
     other_rows = others.join(best, ["country_name", "match_key"], "left").select(
         "iso3", "position", "name_1", "country_name",
         F.when(F.col("m").isNotNull(), F.lit("fuzzy")).otherwise(F.lit("all")).alias("match_kind"),

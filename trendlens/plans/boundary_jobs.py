@@ -7,6 +7,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from trendlens.functions.keys import with_match_key
+from trendlens.functions.regions import strip_admin_words
 from trendlens.operators import cleaning, drilldown, matching, words
 from trendlens.plans import common
 from trendlens.runtime import run_folder
@@ -24,6 +25,13 @@ def boundary_region_names(spark: SparkSession, folder: str) -> DataFrame:
     return _names(spark, folder).select("iso3", "position", "name_1", "name_nospace", "match_key")
 
 
+def region_crosswalk(spark: SparkSession, folder: str) -> DataFrame:
+    """The boundary feature of every delivered region, so that new countries need no hand-written aliases."""
+    regions = (common.trends(spark, folder).select("country_name", "region_code", "region_name").distinct()
+               .withColumn("region_name_cleaned", strip_admin_words("region_name")))
+    return matching.region_crosswalk(regions, common.boundaries(spark, folder), common.countries(spark, folder))
+
+
 def boundary_key_collisions(spark: SparkSession, folder: str) -> DataFrame:
     return matching.boundary_key_collisions(_names(spark, folder)).select(
         "iso3", "match_key", "features", "kept_name")
