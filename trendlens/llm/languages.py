@@ -6,8 +6,10 @@ a softmax layer gives the probabilities of the languages. A text's answer is the
 normalised geometric mean of its windows' probabilities, weighted by length.
 
 The network learns in numpy from a bounded sample of texts of known language
-(``LEARN_DOCS`` texts, of which ``LEARN_BYTES``). Texts that are null or have no
+(``LEARN_DOCS``, the same number for each language if there are enough), and of long
+ones from ``LEARN_CHARS`` characters from all over. Texts that are null or have no
 letter are ``und`` (undetermined) with score 0, as are all if nothing was learned.
+Of languages equally likely the first in the alphabet wins. Repeated rows count each time.
 """
 
 from __future__ import annotations
@@ -16,12 +18,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from trendlens.llm.samples import held_out, learning_rows
+from trendlens.llm.samples import held_out, learning_rows, stretches, text_groups
 from trendlens.sources.tables import table_path
 
 WINDOW = 256
 EMBEDDED, WIDTHS, FILTERS = 4, (2, 3, 4), 8
-LEARN_DOCS, LEARN_BYTES = 3000, 1024
+LEARN_DOCS, LEARN_CHARS = 3000, 1024
 #: Windows computed at a time, which bounds memory.
 BATCH = 512
 
@@ -117,8 +119,8 @@ def learn(texts: list[bytes], languages: list[str], rounds: int = 8, rate: float
 def learn_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> ByteNetwork:
     """Learn from documents of known language, without those held out for testing."""
     known = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
-    start = F.substring(F.col(text_col), 1, LEARN_BYTES)
-    sample = (learning_rows(known, id_col, LEARN_DOCS).select(start.alias("text"), F.col(lang_col).alias("lang"))
+    sample = (learning_rows(known, id_col, LEARN_DOCS, lang_col)
+              .select(stretches(F.col(text_col), LEARN_CHARS, 4).alias("text"), F.col(lang_col).alias("lang"))
               .toArrow().sort_by([("text", "ascending"), ("lang", "ascending")]))
     return learn([text.encode() for text in sample["text"].to_pylist()], sample["lang"].to_pylist())
 
@@ -127,7 +129,7 @@ def language(text: Column, network: ByteNetwork) -> Column:
     """Struct of ``lang`` and ``score`` for a text column."""
     @F.arrow_udf("struct<lang: string, score: double>")
     def predicted(texts: pa.Array) -> pa.Array:
-        parts = [network.predict(texts.slice(k, 256).to_pylist()) for k in range(0, len(texts), 256)]
+        parts = [network.predict(group) for group in text_groups(texts)]
         return pa.StructArray.from_arrays([pa.array([x for names, _ in parts for x in names], pa.string()),
                                            pa.array(np.concatenate([x for _, x in parts]))], ["lang", "score"])
 

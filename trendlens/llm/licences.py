@@ -24,7 +24,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from trendlens.llm.samples import learning_rows
+from trendlens.llm.samples import learning_rows, stretches
 from trendlens.runtime import ensure_checkpoint_dir, run_folder
 from trendlens.sources.sinks import replace_table
 from trendlens.sources.tables import table_path
@@ -153,7 +153,7 @@ def _examples(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     made += [{"family": UNKNOWN, "text": text, "test": k % 3 == 2} for k, text in enumerate(OTHERS)]
     known = _small_table(docs.sparkSession, made, "family: string, text: string, test: boolean").select(
         "family", words(F.col("text")).alias("words"), "test")
-    lines = (learning_rows(docs.select(F.col(id_col).alias("id"), F.substring(text_col, 1, LEARN_CHARS).alias("text")), "id", LEARN_DOCS)
+    lines = (learning_rows(docs.select(F.col(id_col).alias("id"), stretches(F.col(text_col), LEARN_CHARS, 5).alias("text")), "id", LEARN_DOCS)
              .select("id", F.posexplode(F.split("text", "\n")).alias("place", "line"))
              .select("id", "place", words(F.col("line")).alias("words")).where(F.size("words") > 0))
     runs = F.broadcast(_templates(docs.sparkSession).select(F.explode("template_runs").alias("run")).distinct())

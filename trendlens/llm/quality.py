@@ -6,14 +6,13 @@ and after. A document's label stands for all of its lines in training. The
 forward-backward algorithm gives each line's probability of being good, and a
 document's score is their mean, weighted by line length.
 
-The model learns from a bounded sample of labelled documents, of which it reads
-the first lines (``LEARN_DOCS`` and ``LEARN_CHARS``); scores are of whole texts.
+The model learns from a bounded sample of labelled documents (``LEARN_DOCS``). Of those
+longer than ``LEARN_CHARS`` it reads lines from all over; scores are of whole texts.
 An empty or null text is one empty line.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from operator import eq
 from typing import NamedTuple
 
@@ -21,12 +20,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from trendlens.llm.samples import held_out, learning_rows
+from trendlens.llm.samples import held_out, learning_rows, stretches, text_groups
 from trendlens.sources.tables import table_path
 
 LEARN_DOCS, LEARN_CHARS = 4000, 20_000
-#: Documents are scored in groups of about so many bytes.
-GROUP_BYTES = 4 << 20
 THRESHOLD = 0.3
 
 _KINDS = np.zeros(256, np.uint8)  # 0: small letters, spaces, letters beyond ASCII
@@ -142,7 +139,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
                   label_col: str = "quality") -> LineField:
     """Learn from documents with a label of 0 or 1, without those held out for testing."""
     known = labels.where(F.col(label_col).isin(0, 1)).groupBy(id_col).agg(F.max(label_col).alias("_label"))
-    sample = (docs.select(id_col, F.substring(F.coalesce(text_col, F.lit("")), 1, LEARN_CHARS).alias("_text"))
+    sample = (docs.select(id_col, stretches(F.coalesce(text_col, F.lit("")), LEARN_CHARS, 20).alias("_text"))
               .join(learning_rows(known, id_col, LEARN_DOCS), id_col).select("_text", "_label").toArrow().sort_by(
                   [("_text", "ascending"), ("_label", "ascending")]))
     return learn([text.encode() for text in sample["_text"].to_pylist()], sample["_label"].to_pylist())
@@ -152,23 +149,11 @@ def quality_score(text: Column, model: LineField) -> Column:
     """Score from 0 to 1 of a text column, higher for better texts."""
     @F.arrow_udf("double")
     def scores(texts: pa.Array) -> pa.Array:
-        return pa.array(np.concatenate([model.scores(group) for group in _groups(texts)]))
+        return pa.array(np.concatenate([model.scores(group) for group in text_groups(texts)]))
 
     return scores(F.coalesce(text, F.lit("")).cast("binary"))
 
 
-def _groups(texts: pa.Array) -> Iterator[list[bytes]]:
-    group, held = [], 0
-    for text in texts:
-        group.append(text.as_py())
-        held += len(group[-1])
-        if held >= GROUP_BYTES:
-            yield group
-            group, held = [], 0
-    if group:
-        yield group
-
-
 def good_documents(docs: DataFrame, labels: DataFrame, text_col: str = "text", threshold: float = THRESHOLD,
                    **columns) -> DataFrame:
     """``docs`` without those that score below the threshold."""

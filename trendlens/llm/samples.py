@@ -1,10 +1,15 @@
-"""Bounded samples of labelled rows to learn from, and rows set aside to test on."""
+"""Bounded samples of labelled rows to learn from, rows set aside to test on, and groups of texts of bounded size."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 _STEPS = 1 << 30
+#: Texts are scored in groups of about so many bytes.
+GROUP_BYTES = 4 << 20
 
 
 def held_out(doc_id: Column) -> Column:
@@ -12,8 +17,37 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
-def learning_rows(rows: DataFrame, id_col: str, size: int) -> DataFrame:
-    """About ``size`` of the ``rows`` that are not held out, or all if there are fewer; always the same ones."""
+def learning_rows(rows: DataFrame, id_col: str, size: int, class_col: str | None = None) -> DataFrame:
+    """About ``size`` of the ``rows`` that are not held out, or all if there are fewer; always the same ones.
+
+    With ``class_col``, each class gets the same part of ``size``, so that rare ones are learned too.
+    """
     rows = rows.where(~held_out(F.col(id_col)))
-    share = min(1.0, size / max(1, rows.count()))
-    return rows.where(F.pmod(F.xxhash64(id_col, F.lit("sample")), F.lit(_STEPS)) < int(share * _STEPS))
+    step = F.pmod(F.xxhash64(id_col, F.lit("sample")), F.lit(_STEPS))
+    if class_col is None:
+        return rows.where(step < int(min(1.0, size / max(1, rows.count())) * _STEPS))
+    counts = rows.groupBy(F.col(class_col).alias("_class")).agg(F.count("*").alias("_rows"))
+    share = size / max(1, counts.count()) / F.col("_rows")
+    return (rows.join(counts, F.col(class_col) == F.col("_class")).where(step < F.least(share, F.lit(1.0)) * _STEPS)
+            .select(*rows.columns))
+
+
+def stretches(text: Column, size: int, parts: int) -> Column:
+    """A text, or if it has more than ``size`` characters, ``parts`` stretches from its start to its end, in lines of their own."""
+    part = size // parts
+    apart = (F.length(text) - part) / (parts - 1)
+    found = F.transform(F.sequence(F.lit(0), F.lit(parts - 1)), lambda k: F.substring(text, (k * apart).cast("int") + 1, F.lit(part)))
+    return F.when(F.length(text) > size, F.array_join(found, "\n")).otherwise(text)
+
+
+def text_groups(texts: pa.Array) -> Iterator[list[bytes]]:
+    """The texts in order, in groups of bounded size; a longer text is a group by itself."""
+    group, held = [], 0
+    for text in texts:
+        group.append(text.as_py())
+        held += len(group[-1])
+        if held >= GROUP_BYTES:
+            yield group
+            group, held = [], 0
+    if group:
+        yield group
