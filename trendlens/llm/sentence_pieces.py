@@ -49,7 +49,7 @@ WORDS = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 PIECE = 1 << 16
 NONE = float("-inf")
 #: Words and cuttings of up to so many characters are remembered, so many of them twice over; so are checked pairs.
-SHORT, REMEMBERED, PAIRS = 24, 250_000, 500_000
+SHORT, REMEMBERED, PAIRS = 24, 200_000, 500_000
 
 
 def _marks(error: UnicodeDecodeError) -> tuple[str, int]:
@@ -74,15 +74,17 @@ class PieceEncoder:
         #: For each of these, the next shorter one that it begins with, if any.
         self.shorter = {piece: next((piece[:n] for n in range(len(piece) - 1, 0, -1) if piece[:n] in reachable), "")
                         for piece in reachable}
-        self.bytes_of = {i: piece.replace(SPACE, " ").encode() for piece, i in self.ids.items()}
-        self.bytes_of |= {i: bytes([b]) for b, i in enumerate(byte_ids)} | {begin: b"", end: b""}
+        texts = {i: piece.replace(SPACE, " ").encode() for piece, i in self.ids.items()}
+        texts |= {i: bytes([b]) for b, i in enumerate(byte_ids)} | {begin: b"", end: b""}
+        self.bytes_of = [texts.get(i) for i in range(max(texts) + 1)]
         self.marked = {i for piece, i in self.ids.items() if piece.startswith(SPACE)}
         self._start()
 
     def _start(self) -> None:
         self.automaton = ahocorasick.Automaton()
         for piece in self.shorter:
-            self.automaton.add_word(piece, (len(piece) - 1, piece))
+            if len(piece) > 1:  # single signs need no search
+                self.automaton.add_word(piece, (len(piece) - 1, piece))
         self.automaton.make_automaton()
         self.pairs: dict[tuple[str, str], bool] = {}
         self.recent: dict[str, bytes] = {}
@@ -118,7 +120,7 @@ class PieceEncoder:
 
     def split(self, text: str) -> list[str]:
         """The pieces of a text whose signs are all known, by backtracking."""
-        longest = [""] * len(text)
+        longest = [*text]
         for last, (before, piece) in self.automaton.iter(text):
             longest[last - before] = piece  # the automaton passes the longest from each place last
         shorter, fits, checked = self.shorter, self._fits, self.pairs.get
@@ -146,7 +148,7 @@ class PieceEncoder:
     def _cutting(self, text: str) -> bytes:
         """Packed ids of a cutting; unknown signs become the ids of their bytes."""
         if self.signs.issuperset(text):
-            return array("i", [self.ids[piece] for piece in self.split(text)]).tobytes()
+            return array("i", map(self.ids.__getitem__, self.split(text))).tobytes()
         ids, start = array("i"), 0
         for k in [*(k for k, sign in enumerate(text) if sign not in self.signs), len(text)]:
             if k > start:
@@ -160,7 +162,7 @@ class PieceEncoder:
         packed = self.recent.get(word) or self.older.get(word)
         if packed is None:
             parts = [word] if word[1:].isalpha() else CUTTINGS.findall(word)
-            packed = self._cutting(word) if len(parts) < 2 else b"".join(map(self._word, parts))
+            packed = self._cutting(word) if len(parts) < 2 else b"".join([self.recent.get(part) or self._word(part) for part in parts])
         if len(word) <= SHORT:
             if len(self.recent) >= REMEMBERED:
                 self.older, self.recent = self.recent, {}
