@@ -8,6 +8,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 _STEPS = 1 << 30
+#: Up to so many classes, their counts are sent to every task.
+MOST_SENT = 10_000
 #: Texts are scored in groups of about so many bytes.
 GROUP_BYTES = 4 << 20
 
@@ -27,7 +29,10 @@ def learning_rows(rows: DataFrame, id_col: str, size: int, class_col: str | None
     if class_col is None:
         return rows.where(step < int(min(1.0, size / max(1, rows.count())) * _STEPS))
     counts = rows.groupBy(F.col(class_col).alias("_class")).agg(F.count("*").alias("_rows"))
-    share = size / max(1, counts.count()) / F.col("_rows")
+    classes = counts.count()
+    if classes <= MOST_SENT:  # else Spark deals both sides by class
+        counts = F.broadcast(counts)
+    share = size / max(1, classes) / F.col("_rows")
     return (rows.join(counts, F.col(class_col) == F.col("_class")).where(step < F.least(share, F.lit(1.0)) * _STEPS)
             .select(*rows.columns))
 
