@@ -14,13 +14,16 @@ from trendlens.llm.word_hashes import shingle_hashes, word_hashes
 WORDS = [f"wörd{i}" if i % 3 else f"w{i}" for i in range(400)]
 
 
-def shingles(text):
+def shingles(text, size=5):
     words = re.findall(r"[a-z0-9\x80-\U0010ffff]+", text.lower())
-    return [tuple(words[i:i + 5]) for i in range(len(words) - 4)]
+    return [tuple(words[i:i + size]) for i in range(len(words) - size + 1)]
 
 
 def brute_similarity(text, item):
-    runs, own = shingles(text), Counter(shingles(item))
+    size = min(5, len(shingles(item, 1)))
+    if size < 2:
+        return 0
+    runs, own = shingles(text, size), Counter(shingles(item, size))
     width = min(len(runs), own.total())
     best = 0
     for start in range(len(runs) - width + 1) if width else ():
@@ -63,6 +66,17 @@ def test_matches_brute_force(spark):
     assert {r["doc_id"] for r in clean.collect()} == {*range(len(docs)), 900} - {d for d, _ in want}
 
 
+def test_short_items_and_scripts_without_spaces(spark):
+    items = ["What is 7*8?", "Name the largest planet.", "地球の衛星は何ですか", "水的沸点是多少", "Paris", "one two"]
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    docs = [f"Before this. {item} After that." for item in items] + ["前の文。" + items[2] + "？次の文", "name the planet, largest", "两个字"]
+    frame = spark.createDataFrame([*enumerate(docs)], "doc_id long, text string")
+    found = decontamination.benchmark_passages(frame, benchmark).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(0, 0), (1, 1), (2, 2), (3, 3), (5, 5), (6, 2)}
+    clean = decontamination.without_benchmark_passages(frame, benchmark).collect()
+    assert {r["doc_id"] for r in clean} == {4, 7, 8}
+
+
 def test_blocks_of_the_benchmark_and_empty_tables(spark, monkeypatch):
     items, docs = made_up_cases()
     benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")

@@ -16,7 +16,8 @@ than the item the window is the whole document.
 
 The benchmark is read in blocks of a bounded number of items and words, each
 held against all documents, so what a task holds doesn't grow with its size.
-Items of fewer than five words, or null, match nothing; neither do null texts.
+An item of two to four words is one shorter run, which a text must hold as it is. A single word is no passage, so
+such items match nothing; neither do null items or texts. In scripts without spaces, every character is a word.
 """
 
 from __future__ import annotations
@@ -36,6 +37,8 @@ BLOCKS, BLOCK_FLIPS = 8, 2
 RADIUS = BLOCKS * (BLOCK_FLIPS + 1) - 1
 #: Together they bound one block of the benchmark, which every task holds; a longer item is a block by itself.
 ITEMS_PER_BLOCK, BYTES_PER_BLOCK = 20_000, 8 << 20
+#: Characters of scripts that put no spaces between words.
+UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
 _SKETCH_BITS = 22
 _FLIPS = np.array([sum(1 << b for b in bits) for n in range(BLOCK_FLIPS + 1) for bits in combinations(range(8), n)])
 
@@ -56,8 +59,14 @@ class BenchmarkIndex:
 
     def __init__(self, items: list[tuple[int, str]], similarity: float):
         self.similarity = similarity
-        shingled = [(i, shingle_hashes(word_hashes((text or "").encode()), SHINGLE_WORDS)) for i, text in items]
-        shingled = [(i, s) for i, s in shingled if len(s)]
+        worded = [(i, word_hashes((text or "").encode())) for i, text in items]
+        shingled = [(i, shingle_hashes(words, SHINGLE_WORDS)) for i, words in worded if len(words) >= SHINGLE_WORDS]
+        #: For each number of words below a whole shingle, the ids of the items with each run.
+        self.short: dict[int, dict[int, list[int]]] = {}
+        for i, words in worded:
+            if 1 < len(words) < SHINGLE_WORDS:
+                run = int(shingle_hashes(words, len(words))[0])
+                self.short.setdefault(len(words), {}).setdefault(run, []).append(i)
         self.ids = [i for i, _ in shingled]
         self.weights = [np.unique(s, return_counts=True) for _, s in shingled]
         size = np.array([len(s) for _, s in shingled], np.int64)
@@ -98,7 +107,13 @@ class BenchmarkIndex:
 
     def matches(self, text: bytes) -> dict[int, tuple[float, int, int]]:
         """For each item found in a text: best similarity, first word and number of words of that window."""
-        shingles = shingle_hashes(word_hashes(text), SHINGLE_WORDS)
+        words = word_hashes(text)
+        best: dict[int, tuple[float, int, int]] = {}
+        for size, items in self.short.items():
+            runs = shingle_hashes(words, size)
+            for place in np.flatnonzero(np.isin(runs, np.fromiter(items, np.uint64)))[::-1].tolist():
+                best |= dict.fromkeys(items[int(runs[place])], (1.0, place, size))
+        shingles = shingle_hashes(words, SHINGLE_WORDS)
         hits = np.flatnonzero(self.sketch[shingles >> np.uint64(64 - _SKETCH_BITS)])
         place = np.searchsorted(self.known, shingles[hits])
         real = place < len(self.known)
@@ -108,7 +123,6 @@ class BenchmarkIndex:
         count = self.known_starts[place + 1] - self.known_starts[place]
         of = self.known_sizes[np.repeat(self.known_starts[place] - _starts(count)[:-1], count) + np.arange(count.sum())]
         hits = np.repeat(hits, count)
-        best: dict[int, tuple[float, int, int]] = {}
         for size in np.unique(of):
             full = int(self.sizes[size])
             width = min(full, len(shingles))
@@ -130,6 +144,11 @@ class BenchmarkIndex:
         return best
 
 
+def _worded(text: str) -> Column:
+    """A text column in lower case, with characters that are words by themselves set apart."""
+    return F.regexp_replace(F.lower(text), UNSPACED, " $1 ")
+
+
 def _item_blocks(benchmark: DataFrame, id_col: str, text_col: str) -> Iterator[list[tuple[int, str]]]:
     """The benchmark in blocks, read partition by partition."""
     block, held = [], 0
@@ -152,7 +171,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("long").alias("id"),
-                        F.lower(text_col).cast("binary").alias("text")).where(F.col("text").isNotNull())
+                        _worded(text_col).cast("binary").alias("text")).where(F.col("text").isNotNull())
     schema = "id long, item long, similarity double, first_word long, n_words long"
 
     def against(items: list[tuple[int, str]]) -> DataFrame:
@@ -170,9 +189,9 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
 
         return texts.mapInArrow(search, schema)
 
-    lowered = benchmark.withColumn(item_text_col, F.lower(item_text_col))
+    worded = benchmark.withColumn(item_text_col, _worded(item_text_col))
     found = None
-    for items in _item_blocks(lowered, item_col, item_text_col):
+    for items in _item_blocks(worded, item_col, item_text_col):
         part = against(items)
         found = part if found is None else found.unionByName(part)
     if found is None:
@@ -195,10 +214,10 @@ def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame, text_col:
         def found_none(texts: pa.Array) -> pa.Array:
             return pa.array([not index.value.matches(text.as_py() or b"") for text in texts], pa.bool_())
 
-        return found_none(F.lower(text_col).cast("binary"))
+        return found_none(_worded(text_col).cast("binary"))
 
-    lowered = benchmark.withColumn(item_text_col, F.lower(item_text_col))
-    for items in _item_blocks(lowered, item_col, item_text_col):
+    worded = benchmark.withColumn(item_text_col, _worded(item_text_col))
+    for items in _item_blocks(worded, item_col, item_text_col):
         docs = docs.where(clean(items))
     return docs
 
