@@ -38,6 +38,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from trendlens.runtime import run_folder
 from trendlens.sources.tables import table_path
 
+#: A task reads back records of about so many bytes.
+TASK_BYTES = 128 << 20
 CHUNK = 1 << 20
 GZIP = 31  #: zlib's window bits for gzip members
 LEVEL = 4
@@ -204,7 +206,11 @@ def read_records(index: DataFrame, with_payload: bool = False) -> DataFrame:
                     size, digest = len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode()
                 yield (row[0], size, digest, *row[1:], payload)[:5 + with_payload]
 
-    return (index.select("archive", "offset", "length").repartition("archive").sortWithinPartitions("archive", "offset")
+    size = index.agg(F.count_distinct("archive").alias("archives"), F.coalesce(F.sum("length"), F.lit(0)).alias("bytes")).first()
+    # Spark would size the tasks by the index, which is tiny, not by the archives that they read.
+    tasks = max(1, size["archives"], size["bytes"] // TASK_BYTES)
+    return (index.select("archive", "offset", "length").repartitionByRange(tasks, "archive", "offset")
+            .sortWithinPartitions("archive", "offset")
             .mapInArrow(lambda batches: _batches(records(batches), schema, 64 if with_payload else 1000), schema))
 
 
