@@ -19,6 +19,20 @@ def key_metrics_by_region(spark: SparkSession, folder: str) -> DataFrame:
     return drilldown.key_metrics(rows, REGION, with_regions=False)
 
 
+def key_metrics_by_period(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Key metrics of every country in each month, quarter and year, from bitmaps kept per week under ``target``.
+
+    A week belongs to the period of its first day. The bitmaps answer any other selection of weeks as well.
+    """
+    from trendlens.operators import week_bitmaps
+    from trendlens.runtime import run_folder
+    bitmaps = week_bitmaps.write_week_bitmaps(common.remapped(spark, folder), target or run_folder(spark, "week-bitmaps"))
+    year = F.date_format("week", "yyyy")
+    periods = F.array(year, F.concat(year, F.lit("-Q"), F.quarter("week")), F.date_format("week", "yyyy-MM"))
+    selections = bitmaps.select("week").distinct().select("week", F.explode(periods).alias("selection"))
+    return week_bitmaps.metrics_of_selections(bitmaps, selections).withColumnRenamed("selection", "period")
+
+
 def key_metrics_original_terms(spark: SparkSession, folder: str) -> DataFrame:
     return drilldown.key_metrics(common.remapped(spark, folder), ["country_name"], term_col="term")
 
@@ -72,6 +86,17 @@ SELECT country_name,
 FROM remapped GROUP BY country_name
 """
 
+KEY_METRICS_BY_PERIOD_SQL = _R + """
+, p AS (SELECT *, unnest([strftime(week, '%Y'), strftime(week, '%Y') || '-Q' || quarter(week), strftime(week, '%Y-%m')]) AS period
+        FROM remapped WHERE country_name IS NOT NULL AND week IS NOT NULL)
+SELECT country_name, period,
+       CAST(count(DISTINCT CASE WHEN rank = 1 THEN translate END) AS BIGINT) AS unique_rank1_terms,
+       CAST(count(DISTINCT translate) AS BIGINT) AS total_terms,
+       CAST(count(DISTINCT region_name_final) AS BIGINT) AS regions_selected
+FROM p GROUP BY country_name, period
+HAVING count(translate) + count(region_name_final) > 0
+"""
+
 KEY_METRICS_BY_REGION_SQL = _R + """
 SELECT country_name, region_name_final,
        CAST(count(DISTINCT CASE WHEN rank = 1 THEN translate END) AS BIGINT) AS unique_rank1_terms,
