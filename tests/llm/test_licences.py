@@ -38,6 +38,25 @@ def test_notices_are_found_and_confirmed(docs):
     assert len(rows) < 20
 
 
+WRAPPED = """Copyright (c) 2020 Erika Mustermann
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:"""
+
+
+def test_wrapped_short_and_double_notices_without_ids(spark, docs):
+    texts = [(None, WRAPPED), (7, "# SPDX-License-Identifier: MIT"), (7, "Distributed under the Apache license."), (None, None),
+             (8, "Dual-licensed under MIT and Apache 2.0"), (9, "Nothing to see here.\n" * 9)]
+    rows = licences.licence_notices(spark.createDataFrame(texts, "doc_id long, text string"), licences.learn_licences(docs)).collect()
+    found = [(r["doc_id"], r["family"]) for r in rows if r["confirmed"]]
+    assert sorted(found, key=str) == sorted([(None, "MIT"), (7, "MIT"), (7, "Apache"), (8, "MIT"), (8, "Apache")], key=str)
+    assert next(r["lines"] for r in rows if r["doc_id"] is None) >= 5
+
+
 def test_word_runs(spark):
     frame = spark.createDataFrame([("A b, c 12.5",), ("one",), ("",)], "line string")
     frame = licences._features(frame.select("line", licences.words(F.col("line")).alias("words")))

@@ -1,29 +1,34 @@
 """Licence notices in texts: a trained classifier of paragraphs, confirmed by comparison with templates.
 
-A paragraph (a line of text) is described by its runs of two and three words.
+A line of text is described by its runs of two and three words.
 A sparse multinomial logistic regression, trained on variants of the templates
 below and on paragraphs of the corpus, weighs them for each licence family
 against the class ``unknown``. A second, one-variable regression on held-out
-paragraphs turns the lead over ``unknown`` into a calibrated probability.
+lines turns the lead over ``unknown`` into a calibrated probability.
 
-A paragraph that is more likely than not to be a notice is compared with its
-family's templates by runs of five words. It is confirmed if they share at least
-0.8 of the runs of the shorter of the two. A template of fewer than five words must
-occur as a whole.
+Lines that are more likely than not to belong to a notice are joined with their
+neighbours of that kind, as licence files wrap their text. The whole is compared by
+runs of five words with the templates of the families that its lines resemble or that
+it names. A family is confirmed if the two share at least 0.8 of the runs of the
+shorter one. A template of fewer than five words must occur as a whole. A notice
+counts for the family it resembles most, and for all others that it names.
 
 Everything runs as DataFrame expressions: weights are a small table, and scoring is
-a join with it and a sum. Null and empty texts have no paragraphs.
+a join with it and a sum. Null and empty texts have no notices. Every row is treated
+by itself, also if its id is missing or repeated.
 """
 
 from __future__ import annotations
 
 import json
+import textwrap
 from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
+from trendlens.llm.row_keys import with_places
 from trendlens.llm.samples import learning_rows, stretches
 from trendlens.runtime import ensure_checkpoint_dir, run_folder
 from trendlens.sources.sinks import replace_table
@@ -34,7 +39,11 @@ TEMPLATES = {
     "MIT": ["Released under the MIT License.",
             "This project is licensed under the MIT License - see the LICENSE file for details.",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-            "documentation files (the \"Software\"), to deal in the Software without restriction"],
+            "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation "
+            "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to "
+            "permit persons to whom the Software is furnished to do so, subject to the following conditions:",
+            "The above copyright notice and this permission notice shall be included in all copies or substantial portions of "
+            "the Software."],
     "Apache": ["Licensed under the Apache License, Version 2.0.",
                "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
                "compliance with the License."],
@@ -75,6 +84,11 @@ TEMPLATES = {
                  "No part of this publication may be reproduced, distributed or transmitted in any form or by any means "
                  "without the prior written permission of the publisher."],
 }
+#: What short notices call a family, and the phrases around such a name, which confirm it.
+NAMES = {"MIT": ["MIT"], "Apache": ["Apache"], "GPL": ["GPL", "GNU General Public"], "LGPL": ["LGPL", "GNU Lesser General Public"],
+         "BSD": ["BSD"], "MPL": ["MPL", "Mozilla Public"], "CC": ["CC BY", "Creative Commons"], "AGPL": ["AGPL"], "EPL": ["EPL"],
+         "EUPL": ["EUPL"], "CDDL": ["CDDL"], "ISC": ["ISC"], "Boost": ["Boost Software"], "zlib": ["zlib"], "Artistic": ["Artistic"]}
+PHRASES = ["{} License", "{} licensed", "under {}", "{} or", "or {}", "{} and", "and {}", "License-Identifier: {}"]
 #: Sentences that share words with notices but are none.
 OTHERS = ["Please bring your driving license and the vehicle papers.", "The restaurant lost its license under the new law.",
           "She studied at MIT before she moved to Boston.", "The general public is invited to the free concert.",
@@ -121,6 +135,7 @@ def _long_runs(array: Column, size: int = RUN) -> Column:
 
 def _templates(spark: SparkSession) -> DataFrame:
     rows = [{"family": family, "template": text} for family, texts in TEMPLATES.items() for text in texts]
+    rows += [{"family": family, "template": phrase.format(name)} for family, names in NAMES.items() for name in names for phrase in PHRASES]
     return _small_table(spark, rows, "family: string, template: string").select(
         "family", "template", words(F.col("template")).alias("template_words"),
         _long_runs(words(F.col("template"))).alias("template_runs"))
@@ -130,16 +145,30 @@ def _whole(array: str) -> Column:
     return F.concat(F.lit(" "), F.array_join(array, " "), F.lit(" "))
 
 
-def _most_similar(paragraphs: DataFrame, same: list[str]) -> DataFrame:
-    """Adds the template (with the ``same`` columns) that shares the largest part of the shorter one's runs."""
-    templates = F.broadcast(_templates(paragraphs.sparkSession))
+def _named(array: str) -> Column:
+    """The families that a list of words names."""
+    names = [F.when(_whole(array).contains(f" {name.lower()} "), F.lit(family)) for family, some in NAMES.items() for name in some]
+    return F.array_compact(F.array(*names))
+
+
+def _compared(notices: DataFrame) -> DataFrame:
+    """One row per notice and family: the most similar one, and others that are named in a customary phrase.
+
+    ``notices`` has the columns id, place, lines, probability, words and ``families``, those to compare with.
+    """
     shared = F.size(F.array_intersect("own_runs", "template_runs"))
-    part = (F.when(F.size("template_words") < RUN, _whole("words").contains(_whole("template_words")).cast("double"))
+    short = F.size("template_words") < RUN
+    part = (F.when(short, _whole("words").contains(_whole("template_words")).cast("double"))
             .otherwise(shared / F.least(F.size("own_runs"), F.size("template_runs"))))
-    rows = paragraphs.withColumn("own_runs", _long_runs(F.col("words")))
-    best = F.max(F.struct(part.alias("similarity"), "template"))
-    keep = [c for c in paragraphs.columns if c != "words"]
-    return rows.join(templates, same).groupBy(*keep).agg(best.alias("best")).select(*keep, "best.*")
+    rows = notices.withColumn("own_runs", _long_runs(F.col("words"))).withColumn("family", F.explode("families"))
+    # Among equals, the longer template says more.
+    best = F.max(F.struct(part.alias("similarity"), F.size("template_words").alias("size"), "template"))
+    named = F.max(short & (part == 1)).alias("named")
+    notice = ["id", "place", "lines", "probability"]
+    found = (rows.join(F.broadcast(_templates(notices.sparkSession)), "family").groupBy(*notice, "family").agg(best.alias("best"), named)
+             .groupBy(*notice).agg(F.collect_list(F.struct("best", "family", "named")).alias("found")))
+    kept = F.filter("found", lambda f: f["named"] | (f == F.array_max("found")))
+    return found.select(*notice, F.inline(kept)).select(*notice, "family", "best.template", "best.similarity")
 
 
 def _examples(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -150,6 +179,11 @@ def _examples(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     made = [{"family": family, "text": before + text[:max(30, int(len(text) * part))] + after, "test": k % 3 == 2}
             for family, texts in TEMPLATES.items() for text in texts for k, (before, after) in enumerate(around)
             for part in (1, 0.8)]
+    made += [{"family": family, "text": line, "test": k % 3 == 2} for family, texts in TEMPLATES.items() for text in texts
+             for width in (60, 72, 80) for k, line in enumerate(textwrap.wrap(text, width)) if len(text) > width and len(line) > 30]
+    made += [{"family": family, "text": text.format(name), "test": k % 3 == 2} for family, names in NAMES.items() for name in names
+             for k, text in enumerate(["SPDX-License-Identifier: {}", "Distributed under the {} license.", "Dual-licensed under {}",
+                                       "// SPDX-License-Identifier: {}-2.0", "{} licensed", "License: {}"])]
     made += [{"family": UNKNOWN, "text": text, "test": k % 3 == 2} for k, text in enumerate(OTHERS)]
     known = _small_table(docs.sparkSession, made, "family: string, text: string, test: boolean").select(
         "family", words(F.col("text")).alias("words"), "test")
@@ -206,25 +240,32 @@ def learn_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
 
 def licence_notices(docs: DataFrame, model: LicenceModel | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per likely notice: id, paragraph (from 0), family, probability, most similar template, similarity, confirmed.
-
-    An unconfirmed paragraph keeps the family that it resembles most. Ids should be distinct.
+    """One row per likely notice and family: id, first line (``paragraph``, from 0) and number of lines, family, highest
+    probability of a line, most similar template, similarity, confirmed.
     """
     model = model or learn_licences(docs, id_col, text_col)
+    spark = docs.sparkSession
+    docs, row = with_places(docs.select(F.col(id_col).alias("name"), F.col(text_col).alias("text")))
+    texts = docs.select("name", "text", row.alias("id"))
 
-    def paragraphs(rows: DataFrame) -> DataFrame:
+    def lines(rows: DataFrame) -> DataFrame:
         return rows.select("id", F.posexplode_outer(F.split("text", "\n")).alias("place", "line"))
 
-    spark, texts = docs.sparkSession, docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    lines = paragraphs(texts).select("id", "place", words(F.col("line")).alias("words"))
     chance = 1 / (1 + F.exp(-(F.col("lead") * model.slope + model.level)))
-    # Written, so that Spark sees how few paragraphs are left before it plans how to fetch their texts again.
-    likely = replace_table(_leads(_features(lines), model.weights, model.bias).withColumn("probability", chance)
-                           .where("probability > 0.5"), run_folder(spark, "licence-notices"))
-    again = paragraphs(texts.join(likely.select("id").distinct(), "id", "left_semi")).join(likely, ["id", "place"])
-    compared = _most_similar(again.withColumn("words", words(F.col("line"))).drop("line"), ["family"])
-    return compared.select(F.col("id").alias(id_col), F.col("place").alias("paragraph"), "family", "probability", "template",
-                           "similarity", (F.col("similarity") >= SIMILARITY).alias("confirmed"))
+    scored = _leads(_features(lines(texts).select("id", "place", words(F.col("line")).alias("words"))), model.weights, model.bias)
+    # Written, so that Spark sees how few lines are left before it plans how to fetch their texts again.
+    likely = replace_table(scored.withColumn("probability", chance).where("probability > 0.5"), run_folder(spark, "licence-notices"))
+    ids = likely.select("id").distinct()
+    again = lines(texts.join(ids, "id", "left_semi")).join(likely, ["id", "place"]).withColumn("words", words(F.col("line")))
+    stretch = F.col("place") - F.row_number().over(Window.partitionBy("id").orderBy("place"))
+    notices = (again.withColumn("stretch", stretch).groupBy("id", "stretch")
+               .agg(F.min("place").alias("place"), F.count("*").alias("lines"), F.max("probability").alias("probability"),
+                    F.collect_set("family").alias("families"), F.sort_array(F.collect_list(F.struct("place", "words"))).alias("parts"))
+               .withColumn("words", F.flatten("parts.words")).withColumn("families", F.array_union("families", _named("words"))))
+    names = texts.select("id", "name").join(ids, "id", "left_semi")
+    return _compared(notices).join(names, "id").select(
+        F.col("name").alias(id_col), F.col("place").alias("paragraph"), "lines", "family", "probability", "template", "similarity",
+        (F.col("similarity") >= SIMILARITY).alias("confirmed"))
 
 
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:
