@@ -14,7 +14,7 @@ through the text from the left:
 
 Inside a piece, space marks come first, and letters never stand next to other
 signs. So no join crosses the places where a text changes between these, and it is
-cut there. Short cuttings, and the words that they form, are remembered with their ids.
+cut there. Short cuttings are remembered with their ids.
 
 Results equal those of the ``sentencepiece`` library for models that leave texts
 as they are (no character map, a space mark put before the text, unknown signs as
@@ -32,7 +32,6 @@ from array import array
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-import regex
 import sentencepiece
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
@@ -41,14 +40,14 @@ from trendlens.sources.tables import table_path
 
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
-#: Runs of letters or of other signs, with the space marks before them.
-CUTTINGS = regex.compile(rf"{SPACE}*(?:\p{{L}}+|[^\p{{L}}{SPACE}]+)|{SPACE}+")
-#: Words with the space marks before them, which may hold several cuttings.
-WORDS = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
+#: Runs of letters or of other signs, with the space marks before them. ``\w`` also takes rarer number signs for letters,
+#: which is fine as long as no piece mixes them with others; the encoder checks that.
+NUMBER_SIGNS = r"\d_¹²³¼½¾"
+CUTTINGS = re.compile(rf"{SPACE}*(?:[^\W{NUMBER_SIGNS}]+|(?:[^\w{SPACE}]|[{NUMBER_SIGNS}])+)|{SPACE}+")
 #: Texts are cut into pieces of about so many characters at a time.
 PIECE = 1 << 16
 NONE = float("-inf")
-#: Words and cuttings of up to so many characters are remembered, so many of them twice over; so are checked pairs.
+#: Cuttings of up to so many characters are remembered, so many of them twice over; so are checked pairs.
 SHORT, REMEMBERED, PAIRS = 24, 200_000, 500_000
 
 
@@ -157,16 +156,13 @@ class PieceEncoder:
             start = k + 1
         return ids.tobytes()
 
-    def _word(self, word: str) -> bytes:
-        """Packed ids of a text that starts with space marks, cutting by cutting, unless they are still remembered."""
-        packed = self.recent.get(word) or self.older.get(word)
-        if packed is None:
-            parts = [word] if word[1:].isalpha() else CUTTINGS.findall(word)
-            packed = self._cutting(word) if len(parts) < 2 else b"".join([self.recent.get(part) or self._word(part) for part in parts])
-        if len(word) <= SHORT:
+    def _new(self, text: str) -> bytes:
+        """Packed ids of a cutting that was not seen lately."""
+        packed = self.recent.get(text) or self.older.get(text) or self._cutting(text)
+        if len(text) <= SHORT:
             if len(self.recent) >= REMEMBERED:
                 self.older, self.recent = self.recent, {}
-            self.recent[word] = packed
+            self.recent[text] = packed
         return packed
 
     def encode(self, text: str) -> np.ndarray:
@@ -178,9 +174,8 @@ class PieceEncoder:
             while end < len(text) and not (text[end] == SPACE != text[end - 1]):
                 end = text.find(SPACE, end + (text[end] == SPACE))
                 end = len(text) if end < 0 else end
-            words = WORDS.findall(text, start, end)
-            found = [*map(self.recent.get, words)]
-            packed.append(b"".join([ids or self._word(word) for ids, word in zip(found, words)]))
+            parts = CUTTINGS.findall(text, start, end)
+            packed.append(b"".join([ids or self._new(part) for ids, part in zip(map(self.recent.get, parts), parts)]))
             start = end
         packed.append(array("i", self.ends[1:]).tobytes())
         return np.frombuffer(b"".join(packed), np.int32)
@@ -236,13 +231,26 @@ def piece_text(ids: Column, model: str | None = None) -> Column:
     return text_of(F.coalesce(ids, F.array().cast("array<int>")))
 
 
-def packed_ids(ids: Column) -> Column:
-    """A column of ids as little-endian 32-bit numbers, one after the other."""
-    @F.arrow_udf("binary")
-    def packed(ids: pa.Array) -> pa.Array:
-        return pa.array([row.values.to_numpy().astype("<u4").tobytes() for row in ids], pa.binary())
+def piece_round_trip(text: Column, model: str | None = None) -> Column:
+    """What a text column is stored as and read back as: a struct of ``n_pieces``, ``packed_ids`` and ``decoded``.
 
-    return packed(ids)
+    Packed ids are little-endian 32-bit numbers, one after the other. One pass does both, so ids never leave the task.
+    """
+    encoder = _shared_encoder(model)
+
+    @F.arrow_udf("n_pieces long, packed_ids binary, decoded string")
+    def both(texts: pa.Array) -> pa.Array:
+        counts, packed, decoded = [], [], []
+        for text in texts:
+            ids = encoder.value.encode(text.as_py())
+            counts.append(len(ids))
+            packed.append(ids.astype("<u4", copy=False).tobytes())
+            decoded.append(encoder.value.decode(ids.tolist()))
+        return pa.StructArray.from_arrays(
+            [pa.array(counts, pa.int64()), pa.array(packed, pa.binary()), pa.array(decoded, pa.binary()).cast(pa.string())],
+            ["n_pieces", "packed_ids", "decoded"])
+
+    return both(F.coalesce(text, F.lit("")))
 
 
 def with_piece_ids(docs: DataFrame, model: str | None = None, text_col: str = "text") -> DataFrame:
@@ -253,6 +261,6 @@ def with_piece_ids(docs: DataFrame, model: str | None = None, text_col: str = "t
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: how many ids, and digests of the ids (packed) and of the decoded text."""
-    docs = with_piece_ids(spark.read.parquet(table_path(folder, "documents")).select("doc_id", "text"))
-    return docs.select("doc_id", F.col("n_pieces").alias("n_tokens"), F.sha2(packed_ids(F.col("piece_ids")), 256).alias("ids_sha256"),
-                       F.sha2(piece_text(F.col("piece_ids")), 256).alias("decoded_sha256"))
+    docs = spark.read.parquet(table_path(folder, "documents")).select("doc_id", piece_round_trip(F.col("text")).alias("stored"))
+    return docs.select("doc_id", F.col("stored.n_pieces").alias("n_tokens"), F.sha2("stored.packed_ids", 256).alias("ids_sha256"),
+                       F.sha2("stored.decoded", 256).alias("decoded_sha256"))
