@@ -98,7 +98,7 @@ OTHERS = ["Please bring your driving license and the vehicle papers.", "The rest
           "Creative people share their work with the public.", "All conditions must be met before the redistribution of land."]
 UNKNOWN = "unknown"
 #: Bounds of what is learned from: documents of the corpus, their characters, and word runs with a weight.
-LEARN_DOCS, LEARN_CHARS, MOST_WEIGHTS = 300, 5000, 20_000
+LEARN_DOCS, LEARN_CHARS, MOST_WEIGHTS = 600, 5000, 20_000
 SIMILARITY, RUN = 0.8, 5
 
 
