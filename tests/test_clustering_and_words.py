@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import random
+from fractions import Fraction
+
 import regex
 from pyspark.sql import functions as F
 
-from trendlens.operators.clustering import dbscan_terms
+from trendlens.operators.clustering import core_links, dbscan_terms, nearest_pairs, shared_parts, token_sets
 from trendlens.operators.words import cloud_frequencies, word_counts
 
 
@@ -65,6 +68,26 @@ def test_dbscan_at_a_radius_that_is_no_binary_fraction(spark):
     assert {r[0] for r in got} == set(texts)
 
 
+def test_texts_that_differ_in_one_word_do_not_store_all_pairs(spark):
+    # Made-up searches: all 300 are neighbours of each other, which makes 89,700 pairs.
+    df = spark.createDataFrame([(f"place{i} near me", 1) for i in range(300)], "translate string, rows long")
+    sets = token_sets(df, "translate")
+    parts = shared_parts(sets, Fraction(1, 2))
+    assert nearest_pairs(parts, 3).count() < 3 * 300 and core_links(parts).count() < 300
+    assert {r["normalized_term"] for r in dbscan_terms(df.select("translate"), df).collect()} == {"place0 near me"}
+
+
+def test_random_texts_match_brute_force_at_any_radius(spark):
+    # Made-up texts of one to thirteen words, so that short and long sets meet.
+    draw = random.Random(7)
+    words = [f"w{i}" for i in range(16)]
+    weights = {" ".join(draw.sample(words, draw.choice([1, 2, 3, 4, 6, 8, 9, 10, 13]))): draw.randint(1, 9) for _ in range(150)}
+    df = spark.createDataFrame(list(weights.items()), "translate string, rows long")
+    for eps, min_points in [(0.5, 3), (0.25, 2), (0.25, 5)]:
+        got = {tuple(r) for r in dbscan_terms(df.select("translate"), df, eps, min_points).collect()}
+        assert got == brute_dbscan(weights, eps, min_points)
+
+
 def test_word_counts_rules(spark):
     # Made-up translations with a possessive, a number, stop words and a null.
     rows = spark.createDataFrame(
