@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import as_multiset, scale_folder
+from trendlens.operators import cleaning
 from trendlens.operators import star
 from trendlens.plans import boundary_jobs, cluster_jobs, common, delivery_jobs, star_jobs, stream_jobs
 from trendlens.sources import csv_files, geojson
@@ -119,3 +120,13 @@ def test_streams_read_tables_in_parts_and_leave_no_staging(spark, tmp_folder):
         assert as_multiset(job(spark, tmp_folder, target).collect()) == as_multiset(job(spark, scale_folder()).collect())
         left = [name for place, names, _ in os.walk(target) for name in names if name.startswith("staged-")]
         assert not left
+
+
+def test_only_terms_with_unclear_translations_are_looked_up(spark):
+    # Made-up terms: clear, never translated, sometimes translated, and translated in two ways.
+    rows = spark.createDataFrame([("a", "x"), ("a", "x"), ("b", None), ("c", "y"), ("c", None), ("d", "p"), ("d", "q"), ("d", None)],
+                                 "term string, translate string")
+    unclear = cleaning.unclear_translations(rows)
+    assert {tuple(r) for r in unclear.collect()} == {("c", "y", False), ("d", None, True)}
+    filled = cleaning.fill_translations(rows, unclear).where("translate IS NULL")
+    assert sorted(r["term"] for r in filled.collect()) == ["b", "d"]
