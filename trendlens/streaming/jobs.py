@@ -65,13 +65,15 @@ def dedup_stream(spark: SparkSession, source: str, file_glob: str, sink: str, ch
     schema = T.StructType([*TREND_ROWS.fields, T.StructField("delivered", T.StringType())])
 
     def add(batch: DataFrame, epoch_id: int) -> None:
-        rows = batch.withColumn("delivered", delivered).distinct().persist()
+        # Dealt by date first, so that rows move once, both to be compared and to be written.
+        rows = batch.withColumn("delivered", delivered).repartition("delivered").distinct()
         known = read_if_there(batch.sparkSession, sink, schema)
         if known is None:
-            fresh = rows
-        else:
-            fresh = rows.subtract(known.join(F.broadcast(rows.select("delivered").distinct()), "delivered", "left_semi")
-                                  .select(*rows.columns))
+            rows.write.option("compression", "zstd").partitionBy("delivered").mode("append").parquet(sink)
+            return
+        rows = rows.persist()
+        fresh = rows.subtract(known.join(F.broadcast(rows.select("delivered").distinct()), "delivered", "left_semi")
+                              .select(*rows.columns))
         write_partitioned(fresh, sink, ["delivered"], mode="append")
         rows.unpersist()
 
