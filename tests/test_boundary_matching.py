@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import duck_views, odd_folder, scale_folder
-from trendlens.functions.similarity import letter_counts, most_ratio
+from trendlens.functions.similarity import letter_counts, most_ratio, ratio
 from trendlens.operators import matching
 from trendlens.plans import boundary_jobs, common
 
@@ -240,3 +240,17 @@ def test_letter_counts_spare_most_comparisons_and_lose_none(spark, world):
     assert all(r["most"] >= ratio(r["a"], r["b"]) for r in most)
     unlike = [r for r in most if ratio(r["a"], r["b"]) < 0.8]
     assert sum(r["most"] >= 0.8 for r in unlike) < len(unlike) / 5
+
+
+def test_names_of_one_country_are_matched_by_several_tasks(spark):
+    # Made-up names of one country, more than one block holds.
+    data = spark.createDataFrame([("Estonia", f"{i:03}abc{i % 7}") for i in range(900)], "country_name string, region_name_final string")
+    names = spark.createDataFrame([("EST", f"{i:03}abd") for i in range(0, 900, 90)] + [("EST", "")], "iso3 string, name_nospace string")
+    countries = spark.createDataFrame([("Estonia", "EST")], "country_name string, iso3 string")
+    best = matching.best_boundary_match(data, names, countries)
+    choices = [r["name_nospace"] for r in names.collect()]
+    for row in best.collect():
+        scores = {c: ratio(row["region_in_dataset"], c) for c in choices}
+        assert (row["geojson_best_match"], row["similarity_score"]) == min(scores.items(), key=lambda p: (-p[1], p[0]))
+    blocks = matching._blocks(data, "region_name_final", matching.NAMES_PER_BLOCK, "names")
+    assert best.count() == 900 and blocks.count() > 1
