@@ -55,3 +55,11 @@ def test_geojson_round_trip_equals_table(spark, tmp_folder):
     inner = [f for f in os.listdir(os.path.join(path, first_file)) if not f.startswith((".", "_"))]
     assert len(inner) == 1
     assert len(open(os.path.join(path, first_file, inner[0]), encoding="utf-8").read().splitlines()) > 5
+
+
+def test_large_csv_tables_are_written_as_several_files(spark, tmp_folder, monkeypatch):
+    # Made-up rows; one task writes them, and a file whose fields may hold line breaks is read by one task.
+    monkeypatch.setattr(csv_files, "ROWS_PER_FILE", 10)
+    csv_files.write_csv(spark.range(35).coalesce(1), f"{tmp_folder}/rows")
+    files = spark.read.options(header=True, multiLine=True).csv(f"{tmp_folder}/rows")
+    assert files.count() == 35 and len(files.inputFiles()) == 4
