@@ -37,8 +37,9 @@ BLOCKS, BLOCK_FLIPS = 8, 2
 RADIUS = BLOCKS * (BLOCK_FLIPS + 1) - 1
 #: Together they bound one block of the benchmark, which every task holds; a longer item is a block by itself.
 ITEMS_PER_BLOCK, BYTES_PER_BLOCK = 20_000, 8 << 20
-#: Characters of scripts that put no spaces between words.
-UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
+#: Characters of scripts that put no spaces between words. They all lie beyond U+0DFF, and looking up the script of a
+#: character costs far more than comparing its number.
+UNSPACED = (r"([\x{e00}-\x{10ffff}&&[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]])")
 _SKETCH_BITS = 22
 _FLIPS = np.array([sum(1 << b for b in bits) for n in range(BLOCK_FLIPS + 1) for bits in combinations(range(8), n)])
 
