@@ -35,3 +35,12 @@ def test_names_with_the_same_letters_are_rarely_compared(monkeypatch):
         "country_name": ["Belgium"], "names": [[long_name, "", "xyz"]], "choices": [choices]})])))
     got = pd.concat([found, others])
     assert [(-s, c) for s, c in zip(got["score"], got["choice"])] == expected
+
+
+def test_only_rows_without_a_parent_are_shuffled(spark):
+    rows = spark.createDataFrame(
+        [("a", 1.0), ("a", 1.0), ("a", 2.0), ("b", 1.0), (None, 1.0), ("c", 3.0)], "term string, score double").distinct()
+    found = star.foreign_key_violations(rows, "trends", ["term"], spark.createDataFrame([("b",)], "term string"), ["term"])
+    assert {(*r.key, r.rows) for r in found.collect()} == {("a", 2), ("c", 1)}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join LeftSemi") > plan.rindex("Aggregate [")

@@ -11,6 +11,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, functions as F
 
+from trendlens.runtime import run_folder
+from trendlens.sources.sinks import replace_table
+
 STAR_COLUMNS = {
     "countries": ["country_code", "country_name"],
     "regions": ["region_name", "country_code", "region_name_cleaned", "region_name_final"],
@@ -90,12 +93,17 @@ def primary_key_violations(table: DataFrame, name: str, key: list[str]) -> DataF
 
 def foreign_key_violations(child: DataFrame, child_name: str, child_key: list[str],
                            parent: DataFrame, parent_key: list[str]) -> DataFrame:
-    """Child key values with no parent; keys with a null part are exempt."""
-    keyed = child.select(*child_key).dropna(subset=child_key).groupBy(*child_key).agg(F.count(F.lit(1)).alias("rows"))
+    """Child key values with no parent; keys with a null part are exempt.
+
+    Only distinct keys are compared, and only rows whose key has no parent are counted. Those keys are written first, so
+    that Spark knows how few they are and passes over all other rows before it would shuffle them.
+    """
+    keys = child.select(*child_key).dropna().distinct()
     parents = parent.select(*[F.col(p).alias(c) for p, c in zip(parent_key, child_key)]) \
                     .dropna().distinct()
-    orphans = keyed.join(parents, child_key, "left_anti")
-    return orphans.select(
+    orphans = replace_table(keys.join(parents, child_key, "left_anti"), run_folder(child.sparkSession, "missing-parents"))
+    counts = child.join(orphans, child_key, "left_semi").groupBy(*child_key).agg(F.count(F.lit(1)).alias("rows"))
+    return counts.select(
         F.lit(child_name).alias("table_name"), _key_array(child_key).alias("key"), "rows")
 
 
