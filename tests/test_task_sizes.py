@@ -44,3 +44,9 @@ def test_only_rows_without_a_parent_are_shuffled(spark):
     assert {(*r.key, r.rows) for r in found.collect()} == {("a", 2), ("c", 1)}
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Join LeftSemi") > plan.rindex("Aggregate [")
+
+
+def test_positions_are_joined_without_moving_the_rows(spark):
+    placed = with_positions(spark.range(1000).repartition(7), [], [F.desc("id")])
+    assert "SortMergeJoin" not in placed._jdf.queryExecution().executedPlan().toString()
+    assert placed.where(F.col("position") != 1000 - F.col("id")).isEmpty()
