@@ -50,3 +50,9 @@ def test_positions_are_joined_without_moving_the_rows(spark):
     placed = with_positions(spark.range(1000).repartition(7), [], [F.desc("id")])
     assert "SortMergeJoin" not in placed._jdf.queryExecution().executedPlan().toString()
     assert placed.where(F.col("position") != 1000 - F.col("id")).isEmpty()
+
+
+def test_csv_files_are_compressed(spark, tmp_folder):
+    csv_files.write_csv(spark.range(50_000).selectExpr("id", "'weather tomorrow' term"), f"{tmp_folder}/rows")
+    assert sum(map(os.path.getsize, glob.glob(f"{tmp_folder}/rows/part-*"))) < 50_000 * 10
+    assert spark.read.csv(f"{tmp_folder}/rows", header=True).distinct().count() == 50_000

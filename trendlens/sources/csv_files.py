@@ -36,8 +36,9 @@ ROWS_PER_FILE = 500_000  # a file whose fields may hold line breaks is read by o
 
 
 def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replace ``path`` with headed CSV parts; fields holding commas, quotes or line breaks are quoted."""
-    writer = df.write.mode("overwrite").options(**_CSV_OPTIONS).option("maxRecordsPerFile", ROWS_PER_FILE)
+    """Replace ``path`` with headed CSV parts, gzipped; fields holding commas, quotes or line breaks are quoted."""
+    writer = (df.write.mode("overwrite").options(**_CSV_OPTIONS).option("compression", "gzip")
+              .option("maxRecordsPerFile", ROWS_PER_FILE))
     (writer.partitionBy(*partition_by) if partition_by else writer).csv(path)
 
 
