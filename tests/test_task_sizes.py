@@ -16,6 +16,16 @@ from trendlens.operators.positions import with_positions
 from trendlens.sources import csv_files
 
 
+def test_versions_are_compared_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(refresh, "ROWS_PER_TASK", 10)
+    rows = spark.range(200).selectExpr(
+        "concat('C', id % 2) country_code", "concat('r', id % 50) region_name", "date_add(date'2025-01-05', int(id % 3) * 7) week",
+        "date_add(date'2025-02-02', int(id % 4)) refresh_date", "int(id % 5) rank", "string(id) term", "'' translate", "0D score")
+    versions = refresh.ranking_versions(rows)
+    assert versions.rdd.getNumPartitions() >= 20
+    assert versions.count() == 200
+
+
 def test_names_with_the_same_letters_are_rarely_compared(monkeypatch):
     compared = []
 
