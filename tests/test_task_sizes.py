@@ -5,14 +5,18 @@ from __future__ import annotations
 import difflib
 import glob
 import os
+import shutil
 from itertools import permutations
 
 import pandas as pd
 from pyspark.sql import functions as F
 
+from conftest import scale_folder
+from trendlens.functions.dates import strict_date
 from trendlens.functions.similarity import best_matches, ratio
 from trendlens.operators import refresh, star
 from trendlens.operators.positions import with_positions
+from trendlens.plans import io_jobs
 from trendlens.sources import csv_files
 
 
@@ -66,3 +70,23 @@ def test_csv_files_are_compressed(spark, tmp_folder):
     csv_files.write_csv(spark.range(50_000).selectExpr("id", "'weather tomorrow' term"), f"{tmp_folder}/rows")
     assert sum(map(os.path.getsize, glob.glob(f"{tmp_folder}/rows/part-*"))) < 50_000 * 10
     assert spark.read.csv(f"{tmp_folder}/rows", header=True).distinct().count() == 50_000
+
+
+def test_dates_are_read_without_a_pattern(spark):
+    texts = [f"{year}-{month}-{day}{end}" for year in ("0000", "0001", "1582", "1900", "2024", "9999") for month in ("0", "2", "02", "10", "13")
+             for day in ("0", "1", "05", "29", "31", "32") for end in ("", "\n", " ", "T")]
+    dates = spark.createDataFrame([(t,) for t in texts], "text string").select("text", strict_date("text").alias("date"))
+    by_pattern = F.when(~F.col("text").startswith("0000"), F.try_to_date("text", "yyyy-M-d"))
+    assert dates.where(~F.col("date").eqNullSafe(by_pattern)).isEmpty()
+    assert dates.where("date IS NOT NULL").count() == 42
+    assert "yyyy" not in dates._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_rows_are_cleaned_in_short_tasks(spark, tmp_folder):
+    folder, limit = f"{tmp_folder}/tables", spark.conf.get("spark.sql.files.maxPartitionBytes")
+    shutil.copytree(scale_folder(), folder, ignore=shutil.ignore_patterns("trend_rows*"))
+    # Spark counts each file as 4 MB at least.
+    spark.read.parquet(f"{scale_folder()}/trend_rows.parquet").repartition(160).write.parquet(f"{folder}/trend_rows.parquet")
+    cleaned = io_jobs.clean_trends(spark, folder, f"{tmp_folder}/out")
+    assert len(cleaned.inputFiles()) >= 20
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == limit

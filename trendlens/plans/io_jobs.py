@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from trendlens.operators import cleaning, matching, quality, refresh
 from trendlens.plans import common
-from trendlens.runtime import run_folder
+from trendlens.runtime import run_folder, short_reads
 from trendlens.sources import csv_files, geojson
 from trendlens.sources.sinks import replace_table
 from trendlens.schemas import TREND_COLUMNS
@@ -27,7 +27,8 @@ def clean_trends(spark: SparkSession, folder: str, target: str | None = None,
     trends, aliases = common.trends(spark, folder), common.aliases(spark, folder)
     lookup = cleaning.region_name_lookup(trends, aliases, posixpath.join(target, "region_names"), squash_before_lookup)
     cleaned_rows = cleaning.clean_trends(trends, aliases, squash_before_lookup, name_lookup=lookup)
-    rows = replace_table(cleaned_rows, posixpath.join(target, "cleaned"))
+    with short_reads(spark):
+        rows = replace_table(cleaned_rows, posixpath.join(target, "cleaned"))
     countries = common.countries(spark, folder)
     replace_table(quality.null_profile(rows), posixpath.join(target, "null_counts"))
     replace_table(quality.date_validity(rows), posixpath.join(target, "date_validity"))
